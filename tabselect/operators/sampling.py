@@ -128,7 +128,7 @@ def _member(label: str, hash_col: str, thresholds: dict[str, str | None]) -> Col
     cond = F.lit(False)
     for cls, thr in thresholds.items():
         if thr is not None:
-            cond = cond | ((F.col(label) == F.lit(cls)) & (F.col(hash_col) <= F.lit(thr)))
+            cond = cond | ((F.col(label).cast("string") == F.lit(str(cls))) & (F.col(hash_col) <= F.lit(thr)))
     return cond
 
 
@@ -200,5 +200,5 @@ def stratified_sample_flags(
     cond = F.lit(False)
     for (group, _), value in thr.items():
         s, cls = group
-        cond = cond | ((F.col("seed") == int(s)) & (F.col(label) == cls) & (F.col("_h") <= value))
+        cond = cond | ((F.col("seed") == int(s)) & (F.col(label).cast("string") == cls) & (F.col("_h") <= value))
     return exploded.filter(cond).drop("_h"), quotas

@@ -48,3 +48,28 @@ def shared_root(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one job run."""
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per context.
+
+    Jobs that run Python in tasks (network training, workbook decoding)
+    call it first; the package is zipped and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tabselect_shipped", False):
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    fd, path = tempfile.mkstemp(prefix="tabselect-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(path)
+    sc._tabselect_shipped = True
