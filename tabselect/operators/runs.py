@@ -72,11 +72,12 @@ def _nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+# Summary name and source field of each summarised run metric.
 SUMMARY_FIELDS = {
-    "fitness": F.col("fitness"),
-    "f1_val": F.col("val.f1"),
-    "f1_test": F.col("test.f1"),
-    "n_selected": F.col("n_selected").cast("double"),
+    "fitness": "fitness",
+    "f1_val": "val.f1",
+    "f1_test": "test.f1",
+    "n_selected": "n_selected",
 }
 
 
@@ -85,8 +86,8 @@ def run_summary(metrics: DataFrame, require: bool = True) -> DataFrame:
     F1 and subset size over finished runs, NaN values skipped."""
     done = metrics.dropDuplicates(["run_id"])
     aggs = [F.count("*").cast("bigint").alias("n_experiments")]
-    for name, c in SUMMARY_FIELDS.items():
-        v = _nan_to_null(c.cast("double"))
+    for name, field in SUMMARY_FIELDS.items():
+        v = _nan_to_null(F.col(field).cast("double"))
         aggs += [F.avg(v).alias(f"{name}_mean"), F.stddev_pop(v).alias(f"{name}_std")]
     out = done.agg(*aggs)
     if require and out.first()["n_experiments"] == 0:

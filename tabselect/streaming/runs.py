@@ -30,8 +30,8 @@ TRACES_SCHEMA = "run_id bigint, generation int, best_fitness double, mean_fitnes
 
 def _summary_aggs():
     aggs = [F.count("*").cast("bigint").alias("n_experiments")]
-    for name, c in SUMMARY_FIELDS.items():
-        v = c.cast("double")
+    for name, field in SUMMARY_FIELDS.items():
+        v = F.col(field).cast("double")
         v = F.when(~F.isnan(v), v)
         aggs += [F.avg(v).alias(f"{name}_mean"), F.stddev_pop(v).alias(f"{name}_std")]
     return aggs

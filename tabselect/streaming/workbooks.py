@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from tabselect.sources.workbooks import REQUIRED_COLUMNS, header_check, scan_workbooks
 
 
+# Schema of Spark's binary-file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -40,7 +44,12 @@ def ingest_workbooks(
     """Start (and, with ``available_now``, finish) the ingestion of
     ``landing``; rows go to ``out_dir/raw``, rejected files to
     ``out_dir/quarantine``.  Returns the streaming query."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", "*.xlsx")
+        .option("recursiveFileLookup", "true")
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(landing)
