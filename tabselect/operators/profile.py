@@ -593,8 +593,13 @@ def approx_cardinality_profile(df: DataFrame, rsd: float = 0.01, exact_below: in
     """Distinct-count estimates by HyperLogLog; columns whose estimate is
     small are then counted exactly (cheap, as they have few values)."""
     cols = df.columns
-    est_row = df.agg(*[F.approx_count_distinct(value_text(df, c), rsd).alias(c) for c in cols]).first()
-    estimates = {c: int(est_row[c]) for c in cols}
+    # One sketch per column, keyed by column name: a wide single-row
+    # aggregate would hold every column's registers in one buffer.
+    est = text_long(df, cols).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).alias("estimate")
+    )
+    estimates = {c: 0 for c in cols}
+    estimates.update({r["column_name"]: int(r["estimate"]) for r in est.collect()})
     small = [c for c in cols if estimates[c] <= exact_below]
     exact = {}
     if small:
