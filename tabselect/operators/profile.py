@@ -196,15 +196,17 @@ def date_profile(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def sentinel_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Not-informed codes per column; columns without any give no row."""
+    """Not-informed codes per column; columns without any give no row.
+
+    Counted over the unpivoted (column, value) rows grouped by column, which
+    keeps one small expression per row instead of one per column in a single
+    wide aggregate."""
     columns = columns or df.columns
-    wide = df.agg(
-        F.count("*").alias("_rows"),
-        *[F.count_if(F.coalesce(is_profile_sentinel(value_text(df, c)), F.lit(False))).alias(c) for c in columns],
+    flagged = F.coalesce(is_profile_sentinel(F.col("value")), F.lit(False))
+    per_column = text_long(df, columns).groupBy("column_name").agg(
+        F.count("*").alias("_rows"), F.count_if(flagged).alias("sentinels")
     )
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("bigint").alias("sentinels")) for c in columns]))
-    long = wide.select("_rows", pairs.alias("_p")).select("_p.column_name", "_p.sentinels", "_rows")
-    return long.filter(F.col("sentinels") > 0).select(
+    return per_column.filter(F.col("sentinels") > 0).select(
         "column_name", "sentinels", _percent(F.col("sentinels"), F.col("_rows")).alias("percent")
     )
 

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tabselect.operators.clean import clean_rows, conform_columns
 from tabselect.operators.encode import attribute_frame, fit_encoders, EncoderModel
 from tabselect.operators.sampling import stratified_split
-from tabselect.session import read_table, shared_root
+from tabselect.session import read_table, shared_root, spread_scan
 from tabselect.spec import REGISTRY, TableSpec, spec_from_roles
 
 SPLIT_SEED = 42
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw registry table, header names stripped."""
-    return conform_columns(read_table(spark, data_dir, "death_records"))
+    """The raw registry table, header names stripped, spread over all task
+    slots when the files give fewer splits than that."""
+    return spread_scan(conform_columns(read_table(spark, data_dir, "death_records")))
 
 
 def registry_spec(spark: SparkSession, data_dir: str) -> TableSpec:
