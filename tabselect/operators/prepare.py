@@ -109,7 +109,8 @@ def prepare_dataset(
     keep = kept_columns(roles, raw.columns, spec.keep_roles)
     cleaned = clean_rows(raw, spec).checkpoint()
     split = stratified_split(spark, cleaned, spec.label, seed).checkpoint()
-    frame = attribute_frame(split.select(ROW_KEY, "split", *[c for c in keep]), spec, keep=("split",))
+    # Derived once and stored: the encoder fits and the transform all read it.
+    frame = attribute_frame(split.select(ROW_KEY, "split", *[c for c in keep]), spec, keep=("split",)).checkpoint()
     model = fit_encoders(frame.filter(F.col("split") == "train"), spec)
     classes = encode_labels(split, spec.label)
     labelled = frame.withColumn("label_id", label_id_expr(spec.label, classes))
