@@ -10,6 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabselect.operators import profile as P
 from tabselect.plans.common import raw_records
+from tabselect.plans.sql_text import (
+    NUMERIC_COLUMNS as _NUM,
+    REGISTRY_COLUMNS as _ALL,
+    TEXT_COLUMNS as _TXT,
+    DOUBLE_COLUMNS as _DBL,
+    dmy as _dmy,
+    long_numeric as _long_numeric,
+    long_text as _long_text,
+    q as _q,
+    strip as _strip,
+    value_text as _vt,
+)
 from tabselect.spec import REGISTRY
 
 # Coded categories whose class make-up is reported.
@@ -161,18 +173,6 @@ def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Equivalent DuckDB SQL over the same tables, stating what each job returns.
-from tabselect.plans.sql_text import (  # noqa: E402
-    NUMERIC_COLUMNS as _NUM,
-    REGISTRY_COLUMNS as _ALL,
-    TEXT_COLUMNS as _TXT,
-    DOUBLE_COLUMNS as _DBL,
-    dmy as _dmy,
-    long_numeric as _long_numeric,
-    long_text as _long_text,
-    q as _q,
-    strip as _strip,
-    value_text as _vt,
-)
 
 TABLE_OVERVIEW_SQL = (
     f"SELECT CAST(count(*) AS BIGINT) AS rows, {len(_ALL)} AS columns, {len(_NUM)} AS numeric_columns, "

@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL shared by the reference queries of the jobs.
+"""Pieces of DuckDB SQL shared by the statements that restate the jobs.
 
 The jobs compute on Spark; these fragments state the same rules in plain
 SQL so that tests can check the jobs against an independent engine.
