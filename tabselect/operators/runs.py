@@ -81,10 +81,24 @@ SUMMARY_FIELDS = {
 }
 
 
+def one_metrics_row(metrics: DataFrame) -> DataFrame:
+    """One metrics row per run.  Repeated rows of a run (a rewritten file)
+    reduce to the greatest copy: a real fitness before NaN or null, then the
+    larger fitness, then the other fields in order, so the pick never depends
+    on partitioning."""
+    rest = [c for c in metrics.columns if c not in ("run_id", "fitness")]
+    fit = F.col("fitness")
+    real = F.when(fit.isNull() | F.isnan(fit), F.lit(0)).otherwise(F.lit(1)).alias("_real")
+    best = F.max(F.struct(real, fit, *[F.col(c) for c in rest])).alias("_m")
+    return metrics.groupBy("run_id").agg(best).select(
+        *[F.col(c) if c == "run_id" else F.col(f"_m.{c}") for c in metrics.columns]
+    )
+
+
 def run_summary(metrics: DataFrame, require: bool = True) -> DataFrame:
     """Run count and mean and population std of fitness, validation F1, test
     F1 and subset size over finished runs, NaN values skipped."""
-    done = metrics.dropDuplicates(["run_id"])
+    done = one_metrics_row(metrics)
     aggs = [F.count("*").cast("bigint").alias("n_experiments")]
     for name, field in SUMMARY_FIELDS.items():
         v = _nan_to_null(F.col(field).cast("double"))

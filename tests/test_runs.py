@@ -100,3 +100,18 @@ def test_score_subsets_formula(spark):
     assert rows[1]["fitness"] == pytest.approx(0.9 * 0.75 + 0.1 * (1 - 3 / 10))
     assert rows[2]["fitness"] == pytest.approx(0.9 * 0.60 + 0.1 * (1 - 5 / 10))
     assert rows[2]["consistent"] is False
+
+
+def test_repeated_metrics_rows_reduce_to_one(spark):
+    _, metrics = _frames(spark)
+    # A rewritten metrics file: run 1 appears again with a NaN fitness.
+    again = spark.createDataFrame(
+        [(1, 42, float("nan"), (0.1,), (0.1,), 9)],
+        "run_id bigint, seed bigint, fitness double, val struct<f1:double>, test struct<f1:double>, n_selected bigint",
+    )
+    one = R.one_metrics_row(metrics.unionByName(again).repartition(3))
+    rows = {r["run_id"]: r for r in one.collect()}
+    assert sorted(rows) == [1, 2]
+    assert rows[1]["fitness"] == 0.70 and rows[1]["n_selected"] == 3
+    assert one.columns == metrics.columns
+    assert R.run_summary(metrics.unionByName(again)).first()["n_experiments"] == 2
