@@ -77,10 +77,10 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(of: Column) -> Column:
         return F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter(spans, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in ("assign", "access", "hex")
-    ]
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in ("assign", "access", "hex")]
     live = F.size(F.filter(spans, lambda s: s["live"])).cast("long").alias("n_live")
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"), live)
 

@@ -88,8 +88,10 @@ def find_secrets(
     return spotted.where(F.size("spans") == 0).select("row.*", none.alias("secrets")).union(found).drop(" ")
 
 
-def redact(text: str, spans: list) -> str:
-    """The text with each span's secret replaced by ``[secret]``."""
+def redact(text: str | None, spans: list) -> str | None:
+    """The text with each span's secret replaced by ``[secret]``; null stays null."""
+    if text is None:
+        return None
     done, parts = 0, []
     for start, end in sorted((s["value"], s["end"]) for s in spans):
         if start >= done:
