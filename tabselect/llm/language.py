@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabselect.llm.common import in_slices
 from tabselect.llm.subwords import letters, subwords, words
 from tabselect.session import ship_package
 
@@ -92,7 +93,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             names, scores = _predict(batch.column("text"), shared.value)
             rejected = (scores < shared.value.rejects_below) | (names == UNDETERMINED)
             columns = [batch.column("row"), pa.array(names, pa.string()), pa.array(scores), pa.array(rejected)]

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from tabselect.llm.common import in_slices
 from tabselect.session import ship_package
 
-_CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 1 << 18
 
 
 def pack(
@@ -90,7 +91,7 @@ def _encoder(tokenizer: str) -> tuple[Tokenizer, dict[str, bytes]]:
 def _tokenise(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, known = _encoder(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
-    for batch in batches:
+    for batch in in_slices(batches):
         # A mark after a letter or digit begins a new token anyway, so setting
         # it apart changes no id and leaves fewer distinct words.
         apart = pc.replace_substring_regex(batch.column("text"), r"([a-z0-9])([.,;:!?|*%&#$]+)", r"\1 \2")

@@ -13,11 +13,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabselect.llm.common import stored
+from tabselect.llm.common import in_slices, stored
 from tabselect.session import ship_package
 
 KINDS = ("assign", "access", "hex", "token")
@@ -101,12 +102,10 @@ def redact(text: str | None, spans: list) -> str | None:
 
 
 def _spot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    import xxhash
-
     element = pa.struct(
         [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("value", pa.int32()), ("value_hash", pa.int64())]
     )
-    for batch in batches:
+    for batch in in_slices(batches):
         column = []
         for text in batch.column("text").to_pylist():
             spans = []

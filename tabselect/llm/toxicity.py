@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabselect.llm.common import in_slices
 from tabselect.llm.subwords import letters, subwords, words
 from tabselect.session import ship_package
 
@@ -143,7 +144,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             scores, offending = _score(batch.column("text"), shared.value)
             columns = [batch.column("row"), pa.array(scores), pa.array(offending, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, ["row", "score", "offending"])
