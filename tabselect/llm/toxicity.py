@@ -24,6 +24,7 @@ from tabselect.session import ship_package
 
 _SIZES = range(4, 10)
 _BUCKETS = 1 << 18
+_DOUBT = 0.1
 
 
 @dataclass(frozen=True)
@@ -52,9 +53,13 @@ class _Bags:
         by_word = np.bincount(self.row, weights[self.bucket], len(self.distinct))
         return np.bincount(self.sentence, by_word[self.word], len(self.text_of)) + bias
 
-    def clean(self, odds: np.ndarray) -> np.ndarray:
-        """Log-probability that no sentence of a text offends."""
-        return np.bincount(self.text_of, -np.logaddexp(0, odds), self.texts)
+    def clean(self, odds: np.ndarray, doubt: float = 0.0) -> np.ndarray:
+        """Log-probability that no sentence of a text offends.
+
+        Sentences of a probability below ``doubt`` count as clean; else a long
+        text would be toxic for its length."""
+        each = np.minimum(0, -np.logaddexp(0, odds) - np.log1p(-doubt))
+        return np.bincount(self.text_of, each, self.texts)
 
 
 def train(
@@ -75,7 +80,7 @@ def train(
     fitted = _bags(table["text"].combine_chunks().filter(pa.array(~held)))
     weights, bias = _fit(fitted, label[~held], steps, rate, decay)
     checked = _bags(table["text"].combine_chunks().filter(pa.array(held)))
-    odds = _log_odds(checked.clean(checked.sentences(weights, bias)))
+    odds = _log_odds(checked.clean(checked.sentences(weights, bias), _DOUBT))
     return ToxicityModel(weights, bias, 1.0, -_best_cut(odds, label[held]))
 
 
@@ -155,7 +160,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
 def _score(texts: pa.StringArray, model: ToxicityModel) -> tuple[np.ndarray, list[list[str]]]:
     bags = _bags(texts)
     odds = bags.sentences(model.weights, model.bias)
-    scores = 1 / (1 + np.exp(-np.clip(model.scale * _log_odds(bags.clean(odds)) + model.shift, -500, 500)))
+    scores = 1 / (1 + np.exp(-np.clip(model.scale * _log_odds(bags.clean(odds, _DOUBT)) + model.shift, -500, 500)))
     offending: list[list[str]] = [[] for _ in range(len(texts))]
     starts = np.searchsorted(bags.sentence, np.arange(len(odds) + 1))
     for i in np.flatnonzero(odds > 0):
