@@ -7,7 +7,7 @@ before it kept.  All but the last return the columns of ``docs``.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabselect.llm import line_dedup, queries, secrets, simhash, toxicity
@@ -28,10 +28,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    found = simhash.near_duplicates(docs, keep_text=True)
-    first = F.row_number().over(Window.partitionBy("component_id").orderBy(F.asc_nulls_last("doc_id")))
-    return found.withColumn("place", first).where("place = 1").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Ids may be null or repeated, so each row gets a key of its own, in the order of the ids.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    found = simhash.near_duplicates(docs.select(F.struct("*").alias("doc"), key.alias("key"), "text"), doc_id="key")
+    return found.where(F.equal_null("key", "component_id")).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

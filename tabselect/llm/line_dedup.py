@@ -33,8 +33,8 @@ def drop_boilerplate(docs: DataFrame, sites: int = 10, site: str = "source", tex
     key = F.xxhash64(text)
     found = docs.select(key.alias("text_key"), F.explode(F.array_distinct(hashes)).alias("line")).join(boilerplate, "line")
     found = found.groupBy("text_key").agg(F.collect_set("line").alias("common"))
-    joined = docs.withColumn("text_key", key).join(found, "text_key", "left")
-    split = F.split(text, "\n")
+    joined = docs.select(F.struct("*").alias("doc"), key.alias("text_key")).join(found, "text_key", "left")
+    split = F.split(F.col(f"doc.`{text}`"), "\n")
     kept = F.transform(
         F.filter(
             F.arrays_zip(split.alias("line"), _hashes(split).alias("hash")),
@@ -43,7 +43,7 @@ def drop_boilerplate(docs: DataFrame, sites: int = 10, site: str = "source", tex
         lambda x: x["line"],
     )
     kept = F.when(F.col("common").isNull(), split).otherwise(kept)
-    columns = [F.array_join("kept", "\n").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns]
+    columns = [F.array_join("kept", "\n").alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns]
     removed = F.coalesce(F.size(split) - F.size("kept"), F.lit(0)).alias("removed_lines")
     return joined.withColumn("kept", kept).select(*columns, removed)
 

@@ -34,21 +34,19 @@ def near_duplicates(
     distance: int = 2,
     doc_id: str = "doc_id",
     text: str = "text",
-    keep_text: bool = False,
 ) -> DataFrame:
     """``docs`` with the columns ``fingerprint`` and ``component_id``.
 
     Rows whose fingerprints differ in at most ``distance`` bits are linked, and
     ``component_id`` is the smallest ``doc_id`` that links lead to, the row's
     own included; null if none of them has an id.  Every row stays, repeated
-    ones too.  Input columns of these two names are replaced, and ``text`` goes
-    unless ``keep_text`` is set.
+    ones too.  Input columns of these two names are replaced, and ``text`` goes.
 
     Equal fingerprints are compared once.  No fingerprint can have more than
     2,080 others within two bits, so a large group of near copies has few links
     for its size.
     """
-    marked = stored(fingerprints(docs.drop("component_id"), shingle, text, keep_text), "fingerprints")
+    marked = stored(fingerprints(docs.drop("component_id"), shingle, text), "fingerprints")
     classes = stored(marked.groupBy("fingerprint").agg(F.min(doc_id).alias("first")), "fingerprint-classes")
     members = components(stored(links(classes.select("fingerprint"), distance), "fingerprint-links"))
     joined = classes.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint")
@@ -132,8 +130,8 @@ def _reachable(reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return np.cumsum(counts) - counts, counts, move.ravel()[kept], np.bitwise_count(changes)[kept % len(changes)]
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text", keep_text: bool = False) -> DataFrame:
-    """``docs`` with the column ``fingerprint``, 64 bits as a long.
+def fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text") -> DataFrame:
+    """``docs`` with the column ``fingerprint``, 64 bits as a long, in place of ``text``.
 
     Words are what ASCII white space separates, in lower case as far as A to Z.
     A bit is 1 if more than half of the hashes of the shingles have it set.  A
@@ -141,7 +139,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text", keep_tex
     fingerprint 0.
     """
     ship_package(docs.sparkSession)
-    kept = [docs[c] for c in docs.columns if c != "fingerprint" and (keep_text or c != text)]
+    kept = [docs[c] for c in docs.columns if c not in ("fingerprint", text)]
     rows = docs.select(F.struct(F.lit(0).alias(" "), *kept).alias("row"), docs[text].cast("binary").alias("text"))
     schema = T.StructType([rows.schema["row"], T.StructField("fingerprint", T.LongType())])
 
