@@ -29,6 +29,18 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[p
             yield batch.slice(at, rows)
 
 
+def sampled(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the rows, those with the lowest hashes.
+
+    A cut well above the hash that is expected to be the last one leaves few
+    rows to sort, however many there are.
+    """
+    order = F.xxhash64(*rows.columns)
+    share = min(1.0, (2 * most + 1000) / max(1, rows.count()))
+    cut = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+    return rows.where(order <= cut).orderBy(order).limit(most)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` of each node of the links ``a``, ``b``: the smallest
     node that links lead to.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabselect.llm.common import in_slices
+from tabselect.llm.common import in_slices, sampled
 from tabselect.llm.subwords import letters, subwords, words
 from tabselect.session import ship_package
 
@@ -41,13 +41,12 @@ def train(
 ) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows with a null in either are ignored.
 
-    At most ``sample`` texts are used, those whose text hashes lowest.  A
+    At most ``sample`` texts are used, the rows that hash lowest.  A
     prediction is to be rejected below the lowest probability at which a share
     of ``precision`` of the held-back texts is right.  Without any text the
     model knows no language.
     """
-    usable = docs.select("text", "lang").dropna()
-    table = usable.orderBy(F.xxhash64("text"), "lang").limit(sample).toArrow()
+    table = sampled(docs.dropna(subset=["text", "lang"]), sample).select("text", "lang").toArrow()
     names = sorted(set(table["lang"].to_pylist()))
     if not names:
         return LanguageModel([], np.zeros((_BUCKETS, 0)), np.zeros(0), 0.0)

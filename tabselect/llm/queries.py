@@ -113,7 +113,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Learns from the labelled documents that aren't held out."""
-    return toxicity.train(docs.where(~_held_out()).join(labels.select("doc_id", "toxic"), "doc_id"))
+    return toxicity.train(toxicity.labelled_sample(docs.where(~_held_out()), labels))
 
 
 def search_exactly(spark: SparkSession, folder: str) -> DataFrame:

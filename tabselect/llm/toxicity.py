@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabselect.llm.common import in_slices
+from tabselect.llm.common import in_slices, sampled, stored
 from tabselect.llm.subwords import letters, subwords, words
 from tabselect.session import ship_package
 
@@ -62,16 +62,28 @@ class _Bags:
         return np.bincount(self.text_of, each, self.texts)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> DataFrame:
+    """``text`` and ``toxic`` of about ``sample`` documents of each label, for ``train``.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
+    ``toxic``.  The sample is drawn from the ids, so no other text is moved.
+    All rows of a repeated id belong to it.
+    """
+    ids = docs.where("text is not null").select("doc_id").join(labels.select("doc_id", "toxic"), "doc_id").distinct()
+    chosen = sampled(ids.where("toxic = 0"), sample).union(sampled(ids.where("toxic = 1"), sample))
+    return stored(docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-sample")
+
+
 def train(
     docs: DataFrame, sample: int = 4000, steps: int = 80, rate: float = 0.05, decay: float = 1e-3
 ) -> ToxicityModel:
     """Learn from the columns ``text`` and ``toxic`` (0 or 1); rows with a null in either are ignored.
 
-    At most ``sample`` texts of each label are used, those whose text hashes
-    lowest.  Without both labels every score is 0.
+    At most ``sample`` texts of each label are used, those that hash lowest.
+    Without both labels every score is 0.
     """
     usable = docs.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
-    parts = [usable.where(F.col("toxic") == y).orderBy(F.xxhash64("text")).limit(sample).toArrow() for y in (0, 1)]
+    parts = [sampled(usable.where(F.col("toxic") == y), sample).toArrow() for y in (0, 1)]
     if not all(part.num_rows for part in parts):
         return ToxicityModel(np.zeros(_BUCKETS), -50.0, 1.0, 0.0)
     table = pa.concat_tables(parts).combine_chunks()
@@ -129,7 +141,9 @@ def _best_cut(odds: np.ndarray, label: np.ndarray) -> float:
     odds, label = odds[order], label[order]
     errors = np.concatenate([[0], np.cumsum(label)]) + np.concatenate([np.cumsum((~label)[::-1])[::-1], [0]])
     edges = np.concatenate([[odds[0] - 1], odds, [odds[-1] + 1]])
-    gaps = np.where(errors == errors.min(), np.diff(edges), -1)
+    # Equal odds can't be told apart, so no cut runs between them.
+    gaps = np.diff(edges)
+    gaps[errors > errors[gaps > 0].min()] = 0
     at = gaps.argmax()
     return float(edges[at : at + 2].mean())
 

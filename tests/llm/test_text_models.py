@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from tabselect.llm import language, toxicity
 
 WORDS = {
@@ -56,3 +58,16 @@ def test_toxic_sentences_are_learnt_from_document_labels(spark):
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "takan", None)], "doc_id long, text string, toxic int")
     assert [row.score < 0.01 for row in toxicity.score(docs, toxicity.train(docs)).collect()] == [True]
+
+
+def test_a_cut_never_runs_between_equal_odds():
+    odds, label = np.array([-27.0, -27.0, -27.0, -27.0, 5.0]), np.array([False, False, False, True, True])
+    assert -27 < toxicity._best_cut(odds, label) < 5
+
+
+def test_labelled_sample_moves_each_labelled_text_once(spark):
+    docs = spark.createDataFrame([(i % 900, f"text {i}") for i in range(1000)] + [(None, "x"), (5000, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 400)] * 2 + [(None, 1), (5000, 1)], "doc_id long, toxic int")
+    found = [tuple(r) for r in toxicity.labelled_sample(docs, labels).collect()]
+    assert sorted(found) == sorted((f"text {i}", i % 900 % 2) for i in range(1000) if i % 900 < 400)
+    assert toxicity.labelled_sample(docs.limit(890), labels, 50).count() <= 100
