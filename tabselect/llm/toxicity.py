@@ -101,8 +101,7 @@ def _fit(bags: _Bags, label: np.ndarray, steps: int, rate: float, decay: float)
     values, mean, square = (np.zeros(_BUCKETS + 1) for _ in range(3))
     values[-1] = -4.0
     # A subword of a few texts only would be learnt by heart.
-    pairs = np.unique(_texts_of_subwords(bags))
-    common = np.bincount(pairs % _BUCKETS, minlength=_BUCKETS) >= max(4, 0.002 * len(label))
+    common = _texts_with_subwords(bags) >= max(4, 0.002 * len(label))
     balance = np.where(label, 0.5 / label.sum(), 0.5 / (~label).sum()) * len(label)
     for step in range(1, steps + 1):
         odds = bags.sentences(values[:-1], values[-1])
@@ -118,16 +117,20 @@ def _fit(bags: _Bags, label: np.ndarray, steps: int, rate: float, decay: float)
     return values[:-1], float(values[-1])
 
 
-def _texts_of_subwords(bags: _Bags) -> np.ndarray:
-    """Text and subword of every occurrence, as one number."""
+def _texts_with_subwords(bags: _Bags, at_once: int = 250) -> np.ndarray:
+    """The number of texts that each subword occurs in, counted for a few texts at a time to save memory."""
     words_of_texts = np.unique(bags.text_of[bags.sentence] * len(bags.distinct) + bags.word)
-    text, word = np.divmod(words_of_texts, max(1, len(bags.distinct)))
-    order = np.argsort(bags.row, kind="stable")
+    buckets = bags.bucket[np.argsort(bags.row, kind="stable")]
     count = np.bincount(bags.row, minlength=len(bags.distinct))
     first = np.cumsum(count) - count
-    times = count[word]
-    at = np.arange(times.sum()) + np.repeat(first[word] - (np.cumsum(times) - times), times)
-    return np.repeat(text, times) * _BUCKETS + bags.bucket[order][at]
+    texts = np.zeros(_BUCKETS, np.int64)
+    cuts = np.searchsorted(words_of_texts, np.arange(0, bags.texts + at_once, at_once) * len(bags.distinct))
+    for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+        text, word = np.divmod(words_of_texts[begin:end], max(1, len(bags.distinct)))
+        times = count[word]
+        at = np.arange(times.sum()) + np.repeat(first[word] - (np.cumsum(times) - times), times)
+        texts += np.bincount(np.unique(np.repeat(text, times) * _BUCKETS + buckets[at]) % _BUCKETS, minlength=_BUCKETS)
+    return texts
 
 
 def _log_odds(clean: np.ndarray) -> np.ndarray:
