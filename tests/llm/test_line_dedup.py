@@ -38,5 +38,23 @@ def test_equals_exact_counts(spark):
         assert row.text == "\n".join(kept) and row.removed_lines == len(lines) - len(kept)
 
 
+def test_copies_of_a_text_are_one_site(spark):
+    rng = random.Random(5)
+
+    def prose(n):
+        return [" ".join(f"w{rng.randrange(5000)}" for _ in range(100)) for _ in range(n)]
+
+    exact, near = prose(3), prose(20)
+    rows = [(i, "\n".join(["menu", *exact]), f"s{i}") for i in range(15)]
+    rows += [(100 + i, "\n".join(["menu", *near, f"copy{i}"]), f"s{i}") for i in range(15)]
+    # Each of these texts is mirrored on all sites, which share a footer.
+    mirrored = [prose(1)[0] for _ in range(60)]
+    rows += [(1000 + 100 * i + n, f"{text}\nfooter", f"s{i}") for i in range(15) for n, text in enumerate(mirrored)]
+    rows += [(200 + i, f"menu\n{prose(1)[0]}", f"s{i}") for i in range(15)]
+    found = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), 10)
+    texts = {i: "\n".join(line for line in text.split("\n") if line not in ("menu", "footer")) for i, text, _ in rows}
+    assert {r.doc_id: r.text for r in found.collect()} == texts
+
+
 def test_empty_table(spark):
     assert line_dedup.drop_boilerplate(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
