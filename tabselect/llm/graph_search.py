@@ -2,8 +2,8 @@
 
 A neighbour of a neighbour is likely a neighbour.  Each round joins every
 vector's neighbourhood with itself and keeps what is closer than what was
-known.  Queries then walk the finished graph greedily, from a few entry points
-towards the closest vectors they meet.
+known.  Queries then walk the finished graph greedily, from their own node and a
+few entry points towards the closest vectors they meet.
 """
 
 from __future__ import annotations
@@ -40,7 +40,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int, neighbours: int = 32, r
     if not entries.num_rows:
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     graph = build_graph(classes.select("class_id", "vector"), entries, neighbours, rounds)
-    wanted = stored(usable.where(queries).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).distinct(), "queries")
+    asked = usable.where(queries).distinct().join(classes.select(F.col("class_id").alias("home"), "vector"), "vector")
+    wanted = stored(asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "home"), "queries")
     found = _walk(wanted, classes, graph, entries, beam)
     rows = found.join(classes.select("class_id", "members"), "class_id").select(
         "query_id", F.explode("members").alias("vec_id"), "score"
@@ -150,8 +151,11 @@ def _near_entries(points: DataFrame, entries: pa.Table, n: int) -> DataFrame:
 
 
 def _walk(queries: DataFrame, classes: DataFrame, graph: DataFrame, entries: pa.Table, beam: int) -> DataFrame:
-    """The ``beam`` closest nodes that a greedy walk from the nearest entry points meets.
+    """The ``beam`` closest nodes that a greedy walk from the query's own node and
+    the nearest entry points meets.
 
+    Edges seldom lead from one cluster to another, and a cluster may hold no
+    entry point; the query's own node is always in the right one.
     Each step follows the edges of the nodes that are new in the beam, both
     ways; the walk ends when none is.
     """
@@ -164,7 +168,8 @@ def _walk(queries: DataFrame, classes: DataFrame, graph: DataFrame, entries: pa.
     def measured(pairs: DataFrame) -> DataFrame:
         return pairs.join(points, "class_id").join(queries, "query_id").select("query_id", "class_id", distance.alias("score"))
 
-    starts = _near_entries(queries, entries, 4).select("query_id", F.col("cell").alias("class_id"))
+    near = _near_entries(queries.select("query_id", "query"), entries, 4).select("query_id", F.col("cell").alias("class_id"))
+    starts = near.union(queries.select("query_id", "home")).distinct()
     best = measured(starts).withColumn("open", F.lit(True))
     while True:
         best = stored(best, "beam")

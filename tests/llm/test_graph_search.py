@@ -31,6 +31,17 @@ def test_recall_and_odd_vectors(spark):
     assert hits >= 0.9 * 10 * len(by_query)
 
 
+def test_clusters_without_an_entry_point(spark, monkeypatch):
+    monkeypatch.setattr(graph_search, "_ENTRIES", 4)
+    rng = np.random.default_rng(6)
+    cluster = np.repeat(np.arange(30), 50)
+    points = 100 * rng.normal(size=(30, 8))[cluster] + rng.normal(size=(1500, 8))
+    frame = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, vector array<double>")
+    found = graph_search.nearest(frame, F.col("vec_id") % 25 == 0, 10).collect()
+    near = {q: set(np.argsort(np.linalg.norm(points - points[q], axis=1))[1:11].tolist()) for q in range(0, 1500, 25)}
+    assert sum(r.vec_id in near[r.query_id] for r in found) >= 0.9 * 10 * len(near)
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_vectors(spark, count):
     frame = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(count)], "vec_id long, vector array<double>")
