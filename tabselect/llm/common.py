@@ -41,6 +41,18 @@ def sampled(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(order <= cut).orderBy(order).limit(most)
 
 
+def sampled_by(rows: DataFrame, by: str, most: int) -> DataFrame:
+    """At most ``most`` rows for each value of ``by``, those with the lowest hashes.
+
+    As in ``sampled``, a cut leaves few rows of each value to sort.
+    """
+    order = F.xxhash64(*rows.columns)
+    share = rows.groupBy(by).agg((F.lit(2.0 * most + 1000) / F.count("*")).alias("share"))
+    place = F.row_number().over(Window.partitionBy(by).orderBy("order"))
+    near = rows.withColumn("order", order).join(F.broadcast(share), by).where(F.col("order") / 2.0**64 + 0.5 <= F.col("share"))
+    return near.withColumn("place", place).where(F.col("place") <= most).select(*rows.columns)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` of each node of the links ``a``, ``b``: the smallest
     node that links lead to.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabselect.llm.common import in_slices, sampled
+from tabselect.llm.common import in_slices, sampled, sampled_by
 from tabselect.llm.subwords import letters, subwords, words
 from tabselect.session import ship_package
 
@@ -37,16 +37,18 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, sample: int = 4000, dimensions: int = 16, epochs: int = 4, precision: float = 0.99
+    docs: DataFrame, sample: int = 4000, dimensions: int = 16, epochs: int = 4, precision: float = 0.99, least: int = 100
 ) -> LanguageModel:
     """Learn from the columns ``text`` and ``lang``; rows with a null in either are ignored.
 
-    At most ``sample`` texts are used, the rows that hash lowest.  A
+    The ``sample`` texts that hash lowest are used, and of each language at least
+    ``least``, or all if it has fewer, so that a rare one is learnt too.  A
     prediction is to be rejected below the lowest probability at which a share
     of ``precision`` of the held-back texts is right.  Without any text the
     model knows no language.
     """
-    table = sampled(docs.dropna(subset=["text", "lang"]), sample).select("text", "lang").toArrow()
+    labelled = docs.select("text", "lang", F.xxhash64(*docs.columns).alias("order")).dropna(subset=["text", "lang"])
+    table = sampled(labelled, sample).union(sampled_by(labelled, "lang", least)).distinct().orderBy("order").toArrow()
     names = sorted(set(table["lang"].to_pylist()))
     if not names:
         return LanguageModel([], np.zeros((_BUCKETS, 0)), np.zeros(0), 0.0)

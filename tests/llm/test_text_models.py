@@ -31,6 +31,14 @@ def test_language_of_held_out_texts(spark):
     assert all(row.rejected for row in found if row.lang_pred == "und")
 
 
+def test_a_rare_language_is_learnt(spark):
+    rng = random.Random(3)
+    rows = [(i, _text(rng, WORDS["bb" if i % 200 == 7 else "aa"], 20), "bb" if i % 200 == 7 else "aa") for i in range(6000)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample=100)
+    test = spark.createDataFrame([(lang, _text(rng, WORDS[lang], 20)) for lang in ("aa", "bb") * 20], "lang string, text string")
+    assert all(row.lang_pred == row.lang for row in language.identify(test, model).collect())
+
+
 def test_language_without_training_texts(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     docs = spark.createDataFrame([(1, "takan")], "doc_id long, text string")
