@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -83,20 +84,29 @@ def _hang(edges: DataFrame, larger: bool) -> DataFrame:
     return hung.where("node <> root").distinct()
 
 
+def by_length(vectors: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All that ``search`` finds among the rows whose ``vector`` has the same length, for each length.
+
+    A length that a single row has is left out, as that row has no neighbour.
+    """
+    length = F.size("vector")
+    sizes = vectors.where("vec_id is not null").groupBy(length.alias("length")).count().where("length > 0 and count > 1").collect()
+    parts = [vectors.where(length == row["length"]) for row in sizes] or [vectors.where("false")]
+    return functools.reduce(DataFrame.union, map(search, parts))
+
+
 def distinct_vectors(vectors: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
     """The usable rows of ``vec_id`` and ``vector``, and their distinct vectors.
 
-    A row is usable if it has an id and its vector has no null and as many
-    components as the longest.  For each distinct vector, ``members`` holds its
+    A row is usable if it has an id and its vector is not empty and has no
+    null.  For each distinct vector, ``members`` holds its
     ``most`` smallest ids in order and ``class_id`` the first: no search for
     fewer neighbours than that returns another copy, as ties go to the smaller
     id.
     """
     ship_package(vectors.sparkSession)
     whole = F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", F.isnull)
-    rows = vectors.where(whole)
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    usable = rows.where(F.size("vector") == longest)
+    usable = vectors.where(whole)
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     first = usable.distinct().withColumn("place", place).where(F.col("place") <= most)
     members = F.sort_array(F.collect_list("vec_id"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabselect.llm.common import distinct_vectors, stored
+from tabselect.llm.common import by_length, distinct_vectors, stored
 
 _QUERIES_AT_ONCE = 1024
 _VECTORS_AT_ONCE = 8192
@@ -24,15 +24,20 @@ def top_k(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     """The ``k`` rows of highest inner product for each row that ``queries`` holds for.
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of integers; other
-    columns are ignored.  A row with a null, an empty vector, a null component
-    or fewer components than the longest takes no part.  Rows of the query's
-    own id are no candidates, and an id counts once for each vector it has.
+    columns are ignored.  A row with a null, an empty vector or a null component
+    takes no part, and only vectors of the query's length are compared with
+    it.  Rows of the query's own id are no candidates, and an id counts once for each vector it has.
     Ties go to the smaller ``vec_id``; with fewer candidates, all are returned.
 
     Columns: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.  The sum of
     absolute products must fit in 53 bits.
     """
-    usable, classes = distinct_vectors(vectors.select("vec_id", F.col("vector").cast("array<bigint>").alias("vector")), k + 1)
+    whole = vectors.select("vec_id", F.col("vector").cast("array<bigint>").alias("vector"))
+    return by_length(whole, lambda alike: _top_k(alike, queries, k))
+
+
+def _top_k(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
+    usable, classes = distinct_vectors(vectors, k + 1)
     wanted = stored(usable.where(queries).select(F.col("vec_id").alias("query_id"), "vector").distinct(), "queries")
     largest, size = classes.agg(F.max(F.array_max(F.transform("vector", F.abs))), F.count("*")).first()
     shift = max(0, int(largest or 0).bit_length() - 7)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabselect.llm.common import distinct_vectors, stored
+from tabselect.llm.common import by_length, distinct_vectors, stored
 
 _ENTRIES = 256
 _GROUP = 256
@@ -25,9 +25,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int, neighbours: int = 32, r
     """About the ``k`` nearest rows by Euclidean distance for each row that ``queries`` holds for.
 
     ``vectors`` has ``vec_id`` and ``vector``; other columns are ignored.  A row
-    takes no part if its id or vector is null, or if the vector is zero, holds a
-    null, NaN or infinity, or has fewer components than the longest.  Rows of
-    the query's own id are no candidates.  Ties go to the smaller ``vec_id``.
+    takes no part if its id or vector is null, or if the vector is zero or holds
+    a null, NaN or infinity.  Only vectors of the query's length are compared
+    with it, and rows of the query's own id are no candidates.  Ties go to the smaller ``vec_id``.
 
     Copies of a vector are one node of the graph.  Columns: ``query_id``,
     ``rank`` from 1, ``vec_id``, ``score`` (the exact distance).
@@ -35,7 +35,11 @@ def nearest(vectors: DataFrame, queries: Column, k: int, neighbours: int = 32, r
     vector = F.col("vector").cast("array<double>")
     finite = ~F.exists(vector, lambda x: F.isnan(x) | (F.abs(x) == float("inf")))
     sound = vectors.select("vec_id", vector.alias("vector")).where(finite & F.exists(vector, lambda x: x != 0))
-    usable, classes = distinct_vectors(sound, k + 1)
+    return by_length(sound, lambda alike: _nearest(alike, queries, k, neighbours, rounds, beam))
+
+
+def _nearest(vectors: DataFrame, queries: Column, k: int, neighbours: int, rounds: int, beam: int) -> DataFrame:
+    usable, classes = distinct_vectors(vectors, k + 1)
     entries = classes.orderBy(F.xxhash64("class_id")).limit(_ENTRIES).select("class_id", "vector").toArrow()
     if not entries.num_rows:
         return usable.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score"))

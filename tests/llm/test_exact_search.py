@@ -21,6 +21,12 @@ def _brute(rows, asked, k):
     return sorted(found)
 
 
+def test_a_longer_vector_hides_no_other(spark):
+    rows = [(i, [i, 1]) for i in range(6)] + [(10, [1, 2, 3])]
+    found = exact_search.top_k(spark.createDataFrame(rows, "vec_id long, vector array<int>"), F.col("vec_id") % 5 == 0, 2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 1), (0, 2, 2, 1), (5, 1, 4, 21), (5, 2, 3, 16)]
+
+
 @pytest.mark.parametrize("scale,count", [(100, 600), (3, 400), (50_000, 300), (100, 4), (1, 0)])
 def test_equals_full_scan(spark, scale, count):
     rng = np.random.default_rng(scale)

@@ -42,6 +42,13 @@ def test_clusters_without_an_entry_point(spark, monkeypatch):
     assert sum(r.vec_id in near[r.query_id] for r in found) >= 0.9 * 10 * len(near)
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(4)] + [(10 + i, [1.0, 1.0, float(i)]) for i in range(2)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = graph_search.nearest(frame, F.col("vec_id") % 10 == 0, 2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 1.0), (0, 2, 2, 2.0), (10, 1, 11, 1.0)]
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_vectors(spark, count):
     frame = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(count)], "vec_id long, vector array<double>")
