@@ -23,6 +23,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def word_table(characters: str) -> bytes:
+    """For ``bytes.translate``: lower-cases A to Z and blanks other ASCII characters than these.
+
+    Bytes from 128 on stay, so characters beyond ASCII do.
+    """
+    return bytes(b if b >= 128 or chr(b).lower() in characters else 32 for b in bytes(range(256)).lower())
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
     """Smaller batches, so that what is worked out for each takes little memory."""
     for batch in batches:

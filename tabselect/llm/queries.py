@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from tabselect.llm import (
     bpe,
+    divergence,
     exact_search,
     graph_search,
     language,
     line_dedup,
     packing,
+    resampling,
     secrets,
     sharding,
     simhash,
@@ -125,5 +127,15 @@ def search_exactly(spark: SparkSession, folder: str) -> DataFrame:
     return exact_search.top_k(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
 
 
+def audit_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that mark each source."""
+    return divergence.audit(read_table(spark, folder, "documents"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of each document against the benchmark's texts, and the twentieth part drawn by it."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
