@@ -56,12 +56,17 @@ def audit(
     ship_package(docs.sparkSession)
     named = ((lang, "lang"), (source, "source"), (text, "text"))
     rows = docs.select(*[F.coalesce(docs[column], F.lit("")).alias(name) for column, name in named])
+    rows = rows.withColumn("text", F.col("text").cast("binary"))
     hashes = stored(perfect_hashes(rows, least_documents), "perfect-hashes")
     counts = stored(recount(rows, hashes), "term-counts")
 
+    # One row for each source of a language, so all that is known of either joins the counts at once.
+    whole = Window.partitionBy("lang")
+    sources = counts.groupBy("lang", "source").agg(F.sum("n").alias("total")).select(
+        "*", F.sum("total").over(whole).alias("lang_total"), F.ceil(F.count("*").over(whole) / _BLOCK_SOURCES).alias("blocks")
+    )
     kept = hashes.groupBy("lang").agg(F.sum(F.size("terms")).alias("kept"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(kept, "lang")
-    counts = counts.join(totals, ["lang", "source"])
+    counts = counts.join(sources.join(kept, "lang"), ["lang", "source"])
     parts = _pairs(counts).union(_terms(counts.where("n > 0"), hashes))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     ranked = parts.withColumn("rank", F.row_number().over(order))
@@ -104,15 +109,15 @@ def perfect_hash(terms: list[bytes]) -> PerfectHash:
 
 
 def perfect_hashes(rows: DataFrame, least_documents: int) -> DataFrame:
-    """``lang``, ``shard``, ``shards`` (of the language), ``seeds`` and ``terms``.
+    """``lang``, ``shard``, ``shards`` (how many there are), ``seeds`` and ``terms``.
 
     A language without any kept term has one shard without terms.
     """
     found = rows.mapInArrow(_documents_of_terms, "lang string, term binary, n long")
     kept = found.groupBy("lang", "term").agg(F.sum("n").alias("n")).where((F.col("n") >= least_documents) | (F.length("term") == 0))
     kept = stored(kept.drop("n"), "kept-terms")
-    shards = kept.groupBy("lang").agg(F.ceil(F.count("*") / _SHARD_TERMS).alias("shards"))
-    dealt = kept.join(shards, "lang").withColumn("shard", F.pmod(F.xxhash64("term"), "shards"))
+    dealt = kept.withColumn("shards", F.lit(1 + kept.count() // _SHARD_TERMS).cast("long"))
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("term"), "shards"))
     return dealt.groupBy("lang", "shard").applyInArrow(
         _build, "lang string, shard long, shards long, seeds array<long>, terms array<binary>"
     )
@@ -151,9 +156,7 @@ def _pairs(counts: DataFrame) -> DataFrame:
     Sources are dealt into blocks, and each pair of blocks is compared in a task
     of its own, shard by shard.
     """
-    sources = counts.select("lang", "source").distinct().groupBy("lang").agg(F.ceil(F.count("*") / _BLOCK_SOURCES).alias("blocks"))
-    own = F.pmod(F.xxhash64("source"), "blocks")
-    placed = counts.join(sources, "lang").withColumn("block", own)
+    placed = counts.drop("lang_total").withColumn("block", F.pmod(F.xxhash64("source"), "blocks"))
     met = placed.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     met = met.withColumn("one", F.least("block", "met")).withColumn("two", F.greatest("block", "met")).drop("met", "blocks")
     apart = met.groupBy("lang", "shard", "one", "two").applyInArrow(
@@ -167,9 +170,8 @@ def _terms(counts: DataFrame, hashes: DataFrame) -> DataFrame:
     """The terms that a source uses more than its language does."""
     place = ["lang", "shard", "slot"]
     whole = counts.groupBy(*place).agg(F.sum("n").alias("lang_n"))
-    totals = whole.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"))
     terms = hashes.select("lang", "shard", F.posexplode("terms").alias("slot", "term"))
-    joined = counts.join(whole, place).join(totals, "lang").join(terms, place)
+    joined = counts.join(whole, place).join(terms, place)
     over = _share(F.col("n"), F.col("total")) - _share(F.col("lang_n"), F.col("lang_total"))
     marking = joined.select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), over.alias("value"))
     return marking.where("value > 0")
@@ -197,7 +199,7 @@ def _documents_of_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     held: dict[str, Counter[bytes]] = defaultdict(Counter)
     for batch in in_slices(batches, 200):
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            held[lang].update({b"", *text.encode().translate(_TERMS).split()})
+            held[lang].update({b"", *text.translate(_TERMS).split()})
         if sum(map(len, held.values())) > _HELD_TERMS:
             yield from _counted(held)
             held.clear()
@@ -221,22 +223,29 @@ def _occurrences(
     batches: Iterator[pa.RecordBatch], hashes: dict[str, tuple[int, dict[int, PerfectHash]]]
 ) -> Iterator[pa.RecordBatch]:
     slots: dict[tuple[str, str], dict[int, np.ndarray]] = {}
+    # Where terms met before count: their shard and slot, or None for other terms.
+    places: dict[str, dict[bytes, tuple[int, int] | None]] = defaultdict(dict)
     for batch in in_slices(batches, 1000):
         found: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
         for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text")), strict=True):
             if lang in hashes:
-                found[lang, source].update(text.encode().translate(_TERMS).split())
+                found[lang, source].update(text.translate(_TERMS).split())
         for (lang, source), terms in found.items():
             shards, own = hashes[lang]
+            known = places[lang]
             if (lang, source) not in slots:
                 slots[lang, source] = {shard: np.zeros(len(h.terms), np.int64) for shard, h in own.items()}
             dense = slots[lang, source]
-            for term, n in terms.items():
+            for term in terms.keys() - known.keys():
                 # The hash as a signed number, as it was when terms were dealt into shards.
-                shard = ((xxhash.xxh64_intdigest(term, 42) ^ 1 << 63) - (1 << 63)) % shards if shards > 1 else 0
+                shard = ((xxhash.xxh64_intdigest(term, 42) ^ 1 << 63) - (1 << 63)) % shards
                 slot = own[shard].slot(term) if shard in own else None
-                if slot is not None:
-                    dense[shard][slot] += n
+                known[term] = None if slot is None else (shard, slot)
+            for term, n in terms.items():
+                if place := known[term]:
+                    dense[place[0]][place[1]] += n
+        if sum(map(len, places.values())) > _HELD_TERMS:
+            places.clear()
         if sum(len(array) for dense in slots.values() for array in dense.values()) > _HELD_SLOTS:
             yield from _filled(slots)
             slots.clear()

@@ -18,6 +18,7 @@ from tabselect.llm import (
     divergence,
     exact_search,
     graph_search,
+    katz,
     language,
     line_dedup,
     packing,
@@ -127,6 +128,14 @@ def search_exactly(spark: SparkSession, folder: str) -> DataFrame:
     return exact_search.top_k(vectors.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0, 5)
 
 
+def score_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under a model of six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = katz.score(docs.select("doc_id", "text"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def audit_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ, and the terms that mark each source."""
     return divergence.audit(read_table(spark, folder, "documents"))
