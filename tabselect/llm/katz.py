@@ -150,34 +150,36 @@ def _joined(table: pa.Table, column: str) -> np.ndarray:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Blocks of whole texts: tokens as places in the block's sorted words, and each word's count in training."""
-    ids, training, tokens, lengths, held = [], [], [], [], 0
+    """Blocks of whole texts: tokens as places in the block's distinct words, and each word's count in training."""
+    ids, training, words, lengths, held = [], [], [], [], 0
     for batch in in_slices(batches, 1000):
         lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch.column("text"), "")))
-        coded = lists.flatten().dictionary_encode()
-        hashes = np.array([xxhash.xxh64_intdigest(word) if word else _END for word in coded.dictionary.to_pylist()], np.uint64)
-        found = hashes[coded.indices.to_numpy(zero_copy_only=False)]
-        # White space at either end of a text leaves empty words.
-        row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))[found != _END]
-        sizes = np.bincount(row, minlength=len(lists))
-        tokens.append(np.insert(found[found != _END], np.cumsum(sizes), _END))
         ids += batch.column("id").to_pylist()
         training.append(batch.column("training").to_numpy(zero_copy_only=False))
-        lengths.append(sizes + 1)
-        held += len(tokens[-1])
+        words.append(lists.flatten())
+        lengths.append(pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        held += len(words[-1])
         if held >= most:
-            yield _block(ids, batch.schema.field("id").type, training, tokens, lengths)
-            ids, training, tokens, lengths, held = [], [], [], [], 0
+            yield _block(ids, batch.schema.field("id").type, training, words, lengths)
+            ids, training, words, lengths, held = [], [], [], [], 0
     if ids:
-        yield _block(ids, batch.schema.field("id").type, training, tokens, lengths)
-
-
-def _block(ids: list, id_type: pa.DataType, training: list, tokens: list, lengths: list) -> pa.RecordBatch:
-    size, trained = np.concatenate(lengths), np.concatenate(training).astype(bool)
-    words, places = np.unique(np.concatenate(tokens), return_inverse=True)
-    counts = np.bincount(places[np.repeat(trained, size)], minlength=len(words))
+        yield _block(ids, batch.schema.field("id").type, training, words, lengths)
+
+
+def _block(ids: list, id_type: pa.DataType, training: list, words: list, lengths: list) -> pa.RecordBatch:
+    coded, lengths = pa.concat_arrays(words).dictionary_encode(), np.concatenate(lengths)
+    distinct = coded.dictionary.to_pylist()
+    hashes = np.array([xxhash.xxh64_intdigest(word) for word in distinct] + [_END], np.uint64).view(_LONG)
+    codes = coded.indices.to_numpy(zero_copy_only=False)
+    # White space at either end of a text leaves empty words.
+    whole = codes != (distinct.index("") if "" in distinct else -1)
+    size = np.bincount(np.repeat(np.arange(len(ids)), lengths)[whole], minlength=len(ids))
+    tokens = np.insert(codes[whole].astype(_LONG), np.cumsum(size), len(distinct))
+    size = size + 1
+    trained = np.concatenate(training).astype(bool)
+    counts = np.bincount(tokens[np.repeat(trained, size)], minlength=len(hashes))
     arrays = [pa.array([ids], pa.list_(id_type)), pa.array([size], pa.list_(pa.int64()))]
-    arrays += [pa.array([_packed(a)], pa.binary()) for a in (trained, places.astype(_LONG), words.view(_LONG), counts)]
+    arrays += [pa.array([_packed(a)], pa.binary()) for a in (trained, tokens, hashes, counts)]
     return pa.RecordBatch.from_arrays(arrays, ["ids", "lengths", "training", "tokens", "words", "counts"])
 
 
@@ -222,18 +224,22 @@ def _deal_pairs(block: pa.Table, own: pa.Table, parts: int, part_tokens: int, mo
     first = np.concatenate([second[-1:], second[:-1]])
     place = np.repeat(np.arange(len(lengths)), lengths)
     trained = _unpacked(row["training"], bool)[place]
-    part = (number[first] + number[second] % (1 + count[first] // part_tokens)) % parts
-    order = np.lexsort((first * len(number) + second, part))
-    first, second, part, place, trained = (a[order] for a in (first, second, part, place, trained))
+    order = np.argsort(first * len(number) + second)
+    first, second, place, trained = (a[order] for a in (first, second, place, trained))
     starts = np.flatnonzero(np.concatenate([[True], (np.diff(first) != 0) | (np.diff(second) != 0)]))
     uses, n = np.diff(np.append(starts, len(first))), np.add.reduceat(trained.astype(_LONG), starts)
-    first, second, part = first[starts], second[starts], part[starts]
+    first, second = first[starts], second[starts]
+    part = (number[first] + number[second] % (1 + count[first] // part_tokens)) % parts
+    order = np.argsort(part, kind="stable")
+    first, second, part, starts, uses, n = (a[order] for a in (first, second, part, starts, uses, n))
+    ends = np.cumsum(uses)
+    place = place[np.repeat(starts - ends + uses, uses) + np.arange(len(place))]
 
     rows, cuts = [], np.flatnonzero(np.concatenate([[True], np.diff(part) != 0]))
     for a, b in zip(cuts, np.append(cuts[1:], len(part)), strict=True):
         arrays = {
             "first": number[first[a:b]], "second": number[second[a:b]], "first_n": count[first[a:b]], "second_n": count[second[a:b]],
-            "trained": n[a:b], "uses": uses[a:b], "places": place[starts[a] : starts[a] + uses[a:b].sum()],
+            "trained": n[a:b], "uses": uses[a:b], "places": place[ends[a] - uses[a] : ends[b - 1]],
         }
         rows.append({"part": int(part[a]), "block": row["block"]} | {name: _packed(array) for name, array in arrays.items()})
     tokens, starts = count[_unpacked(row["tokens"])], np.cumsum(lengths) - lengths
