@@ -7,7 +7,7 @@ the numeric attributes, the one-hot vocabularies and the frequency shares;
 ``EncoderModel.transform`` emits one ``features`` array per row.
 
 Fitted state is tiny except the frequency tables, which stay DataFrames and
-are joined (broadcast only when their checked size allows it).
+are joined; Spark broadcasts those that are small.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from tabselect.spec import TableSpec
 
 # Largest one-hot vocabulary accepted for one attribute.
 MAX_VOCABULARY = 5_000
-# Largest frequency table broadcast to the encoding tasks (rows).
-BROADCAST_FREQUENCY_ROWS = 2_000_000
 
 
 def attribute_frame(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -37,7 +35,7 @@ def attribute_frame(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ())
     cols: list[Column] = []
     for a in spec.numeric:
         if a in derived.columns:
-            c = F.col(a).cast("double")
+            c = F.col(a).try_cast("double")
             cols.append(F.when(~F.isnan(c), c).alias(a))
         else:
             cols.append(F.lit(None).cast("double").alias(a))
@@ -103,7 +101,7 @@ def fit_vocabulary(frame: DataFrame, attributes: tuple[str, ...], max_size: int
 
 def fit_frequency(frame: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
     """``(attribute, value, rows, share)`` with share = rows / all rows given."""
-    total = F.sum("rows").over(Window.partitionBy("attribute"))
+    total = frame.count()
     counts = _long_categories(frame, attributes).groupBy("attribute", "value").agg(F.count("*").alias("rows"))
     return counts.withColumn("share", F.col("rows") / total)
 
@@ -147,8 +145,6 @@ class EncoderModel:
             table = self.frequency.filter(F.col("attribute") == a).select(
                 F.col("value").alias(a), F.col("share").alias(f"_{a}_freq")
             )
-            if self.frequency_rows <= BROADCAST_FREQUENCY_ROWS:
-                table = F.broadcast(table)
             joined = joined.join(table, a, "left")
             freq_cols.append(F.coalesce(F.col(f"_{a}_freq"), F.lit(0.0)))
         head = [self.numeric_expr(a) for a in spec.numeric] + [F.col(a).cast("double") for a in spec.flags]

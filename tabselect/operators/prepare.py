@@ -11,7 +11,7 @@ import json
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabselect.operators.clean import ROW_KEY, clean_rows, conform_columns, dedup_rows
@@ -23,9 +23,29 @@ from tabselect.operators.encode import (
     label_id_expr,
 )
 from tabselect.operators.sampling import stratified_split
+from tabselect.session import path_exists
 from tabselect.spec import REGISTRY, TableSpec, kept_columns, spec_from_roles
 
 
+STORED_PARTS = ("encoded", "catalog", "classes", "columns", "encoders/state", "encoders/frequency", "report", "meta")
+# What preparation does with columns of these roles; all others are removed.
+FATES = {
+    "target": "target", "date_dmy": "replaced", "code": "replaced", "numeric": "attribute", "flag": "attribute",
+    "categorical": "attribute", "categorical_month": "attribute", "frequency": "attribute",
+}
+
+
+def column_report(columns: list[str], roles: DataFrame, catalog: DataFrame, spec: TableSpec) -> DataFrame:
+    """Role, fate and number of encoded features of each raw column and derived attribute."""
+    derived = [a for pair in spec.dates.values() for a in pair] + list(spec.codes.values())
+    names = roles.sparkSession.createDataFrame([(name,) for name in dict.fromkeys([*columns, *derived])], "column_name string")
+    features = catalog.groupBy(F.col("attribute").alias("column_name")).agg(F.count("*").cast("int").alias("n_features"))
+    fate = F.coalesce(*[F.when(F.col("role") == role, F.lit(what)) for role, what in FATES.items()], F.lit("removed"))
+    return names.join(roles, "column_name", "left").join(features, "column_name", "left").select(
+        "column_name", "role", fate.alias("fate"), "reason", "derived_from", F.coalesce("n_features", F.lit(0)).alias("n_features")
+    )
+
+
 def report_counts(raw: DataFrame, split: DataFrame, spec: TableSpec) -> DataFrame:
     """``(stage, label, rows)``: raw and deduplicated totals, then cleaned,
     train, val and test rows per class and in all."""
@@ -67,22 +87,32 @@ class PreparedDataset:
     def catalog(self) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.path, "catalog"))
 
+    def columns(self) -> DataFrame:
+        """What became of each raw column and derived attribute."""
+        return self.spark.read.parquet(os.path.join(self.path, "columns"))
+
+    def label(self) -> Column:
+        """The label that ``label_id`` stands for."""
+        names = sorted(self.classes, key=self.classes.get)
+        return F.get(F.array(*map(F.lit, names)), F.col("label_id"))
+
     def encoders(self) -> EncoderModel:
         return EncoderModel.load(self.spark, os.path.join(self.path, "encoders"), self.spec)
 
     def summary(self) -> DataFrame:
         """Rows per split and class with the encoded width."""
-        inv = {i: lab for lab, i in self.classes.items()}
-        label = F.element_at(F.create_map(*[x for i, lab in inv.items() for x in (F.lit(i), F.lit(lab))]), F.col("label_id"))
         return (
             self.encoded()
             .groupBy("split", "label_id")
             .agg(F.count("*").cast("bigint").alias("rows"))
-            .select("split", label.alias("label"), F.col("label_id").cast("int"), "rows", F.lit(self.n_features).cast("int").alias("n_features"))
+            .select("split", self.label().alias("label"), F.col("label_id").cast("int"), "rows", F.lit(self.n_features).cast("int").alias("n_features"))
         )
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, spec: TableSpec = REGISTRY) -> "PreparedDataset":
+        missing = [part for part in STORED_PARTS if not path_exists(spark, os.path.join(path, part, "_SUCCESS"))]
+        if missing:
+            raise FileNotFoundError(f"the prepared dataset {path} lacks {', '.join(missing)}")
         meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
         return cls(path, spec, meta["classes"], meta["n_features"], spark)
 
@@ -98,7 +128,7 @@ def prepare_dataset(
     """Run the preparation chain and store its outputs under ``out_dir``.
 
     Fails naming the missing required columns.  Stores ``encoded/``
-    partitioned by split, ``catalog/``, ``classes/``, ``encoders/``,
+    partitioned by split, ``catalog/``, ``classes/``, ``columns/``, ``encoders/``,
     ``report/`` and ``meta``.
     """
     spec = spec_from_roles(roles, spec)
@@ -121,6 +151,8 @@ def prepare_dataset(
         os.path.join(out_dir, "classes")
     )
     model.save(os.path.join(out_dir, "encoders"))
+    columns = column_report(raw.columns, roles, model.catalog(spark), spec)
+    columns.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "columns"))
     report = report_counts(raw, split, spec)
     report.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
     dropped = [c for c in raw.columns if c not in set(keep)]

@@ -155,6 +155,12 @@ def unfinished_runs(traces: DataFrame, metrics: DataFrame) -> DataFrame:
     )
 
 
+def chromosome_mask(length: int) -> Column:
+    """The column ``chromosome`` as text of ``0`` and ``1`` for the first ``length`` attributes."""
+    bits = F.transform(F.col("chromosome"), lambda b: F.when(b == 1, F.lit("1")).otherwise(F.lit("0")))
+    return F.rpad(F.substring(F.concat_ws("", bits), 1, length), length, "0")
+
+
 def project_subset(subsets: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
     """One row per run and switched-on attribute of its chromosome."""
     names = F.array(*[F.lit(a) for a in attributes])

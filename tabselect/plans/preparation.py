@@ -255,9 +255,6 @@ def preparation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the registry for the search and store it; returns rows and
     encoded width per split and class."""
-    from tabselect.operators.prepare import prepare_dataset as _prepare
-    from tabselect.session import read_table, shared_dir
+    from tabselect.plans.modelling import prepared_registry
 
-    out = shared_dir(spark, "prepared")
-    prepared = _prepare(spark, raw_records(spark, data_dir), read_table(spark, data_dir, "column_roles"), out)
-    return prepared.summary()
+    return prepared_registry(spark, data_dir).summary()

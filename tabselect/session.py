@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,6 +53,40 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark reads."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def named_dir(spark: SparkSession, kind: str, *identity: object) -> str:
+    """The folder under the shared root that belongs to this identity, whether it exists or not."""
+    digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:24]
+    return os.path.join(shared_root(spark), f"{kind}-{digest}")
+
+
+def stored_result(spark: SparkSession, kind: str, identity: tuple, build: Callable[[str], None]) -> str:
+    """The folder of the result with this identity; ``build`` fills a new one if none is complete.
+
+    A note names the folder once it is complete, so what a stopped job left
+    behind is never taken for a result and never touched again.
+    """
+    note = named_dir(spark, f"{kind}-note", *identity)
+    if path_exists(spark, os.path.join(note, "_SUCCESS")):
+        return spark.read.text(note).first()[0]
+    folder = shared_dir(spark, kind)
+    build(folder)
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("ignore").text(note)
+    return folder
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the table's files: their paths, lengths and modification times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(os.path.join(data_dir, f"{name}.parquet"))
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38)")
+    return str(files.agg(F.count("*"), F.sum(one)).first())
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per context.
 
