@@ -33,6 +33,8 @@ from tabselect.session import ship_package
 # The end of a text is a token; it also stands before each text's first word.
 _END = 0
 _LONG = np.int64
+# For arrays with an entry per token of a block, which hold places within the block.
+_PLACE = np.int32
 
 
 class WordModel(NamedTuple):
@@ -53,7 +55,7 @@ class WordModel(NamedTuple):
 
 
 def score(
-    docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", block_tokens: int = 4_000_000, part_tokens: int = 2_000_000
+    docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", block_tokens: int = 2_000_000, part_tokens: int = 2_000_000
 ) -> DataFrame:
     """Log10 probability of each text under a model of the rows where ``training`` is true.
 
@@ -174,7 +176,7 @@ def _block(ids: list, id_type: pa.DataType, training: list, words: list, lengths
     # White space at either end of a text leaves empty words.
     whole = codes != (distinct.index("") if "" in distinct else -1)
     size = np.bincount(np.repeat(np.arange(len(ids)), lengths)[whole], minlength=len(ids))
-    tokens = np.insert(codes[whole].astype(_LONG), np.cumsum(size), len(distinct))
+    tokens = np.insert(codes[whole].astype(_PLACE), np.cumsum(size), len(distinct))
     size = size + 1
     trained = np.concatenate(training).astype(bool)
     counts = np.bincount(tokens[np.repeat(trained, size)], minlength=len(hashes))
@@ -220,11 +222,16 @@ def _deal_pairs(block: pa.Table, own: pa.Table, parts: int, part_tokens: int, mo
     number, count = np.empty(len(order), _LONG), np.empty(len(order), _LONG)
     number[order], count[order] = _joined(own, "words"), _joined(own, "counts")
 
-    second, lengths = _unpacked(row["tokens"]), np.array(row["lengths"])
+    tokens, lengths = _unpacked(row["tokens"], _PLACE), np.array(row["lengths"])
+    texts = np.cumsum(lengths) - lengths
+    known = _packed(np.add.reduceat((count > 0).astype(_LONG)[tokens], texts))
+    base = _packed(np.add.reduceat(model.added_one(count)[tokens], texts))
+
+    second = tokens
     first = np.concatenate([second[-1:], second[:-1]])
-    place = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.repeat(np.arange(len(lengths), dtype=_PLACE), lengths)
     trained = _unpacked(row["training"], bool)[place]
-    order = np.argsort(first * len(number) + second)
+    order = np.argsort(first.astype(_LONG) * len(number) + second)
     first, second, place, trained = (a[order] for a in (first, second, place, trained))
     starts = np.flatnonzero(np.concatenate([[True], (np.diff(first) != 0) | (np.diff(second) != 0)]))
     uses, n = np.diff(np.append(starts, len(first))), np.add.reduceat(trained.astype(_LONG), starts)
@@ -242,9 +249,7 @@ def _deal_pairs(block: pa.Table, own: pa.Table, parts: int, part_tokens: int, mo
             "trained": n[a:b], "uses": uses[a:b], "places": place[ends[a] - uses[a] : ends[b - 1]],
         }
         rows.append({"part": int(part[a]), "block": row["block"]} | {name: _packed(array) for name, array in arrays.items()})
-    tokens, starts = count[_unpacked(row["tokens"])], np.cumsum(lengths) - lengths
-    rows[0]["known"] = _packed(np.add.reduceat((tokens > 0).astype(_LONG), starts))
-    rows[0]["base"] = _packed(np.add.reduceat(model.added_one(tokens), starts))
+    rows[0] |= {"known": known, "base": base}
     names = [field.split()[0] for field in _PAIRS.split(", ")]
     return pa.Table.from_pylist(rows, pa.schema([(name, pa.int64() if i < 2 else pa.binary()) for i, name in enumerate(names)]))
 
@@ -275,7 +280,7 @@ def _score_pairs(table: pa.Table, part_tokens: int, model: WordModel) -> pa.Tabl
 
     rows, begin = [], 0
     for row in table.select(["block", "uses", "places", "known", "base"]).to_pylist():
-        uses, places = _unpacked(row["uses"]), _unpacked(row["places"])
+        uses, places = _unpacked(row["uses"]), _unpacked(row["places"], _PLACE)
         used = np.repeat(pair[begin : begin + len(uses)], uses)
         begin += len(uses)
         documents, document = np.unique(places, return_inverse=True)
@@ -299,7 +304,7 @@ def _add_up(table: pa.Table, backoff: dict[int, float]) -> pa.Table:
     known, base = _unpacked(described["known"]), _unpacked(described["base"], float)
     total = np.zeros(len(known))
     for row in rows:
-        total[_unpacked(row["places"])] += _unpacked(row["scores"], float)
-        np.add.at(total, _unpacked(row["waiting"]), [backoff[word] for word in _unpacked(row["words"]).tolist()])
+        total[_unpacked(row["places"], _PLACE)] += _unpacked(row["scores"], float)
+        np.add.at(total, _unpacked(row["waiting"], _PLACE), [backoff[word] for word in _unpacked(row["words"]).tolist()])
     block = np.full(len(known), rows[0]["block"])
     return pa.table({"block": block, "place": np.arange(len(known)), "n_known": known, "base_score": base, "score": total})
