@@ -10,12 +10,14 @@ other.  Percentiles are exact, computed from value counts (see ``stats``).
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabselect.functions import dmy_date, is_profile_sentinel, value_text
+from tabselect.functions.text import value_text_of
 from tabselect.operators.stats import long_numeric, moment_aggs, percentile_aggs, value_counts, with_running_counts
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -49,6 +51,41 @@ def text_long(df: DataFrame, columns: list[str], keep: list[str] | None = None)
     return df.select(*keep, pairs.alias("_p")).select(*keep, "_p.column_name", "_p.value")
 
 
+def text_counts(df: DataFrame, columns: list[str], keep: list[str] | None = None) -> DataFrame:
+    """``(keep..., column_name, value, _n)``: rows per canonical text of each
+    column (null for null and NaN).
+
+    Values are counted in their own type, one pass for each type present, and
+    only the distinct ones become text.
+    """
+    keep = keep or []
+    by_type: dict[T.DataType, list[str]] = {}
+    cells = {}
+    for c in columns:
+        kind = df.schema[c].dataType
+        cells[c] = F.col(c)
+        if isinstance(kind, (T.FloatType, T.DoubleType, T.DecimalType)):
+            # One value for null and NaN, so that they share one count.
+            kind, cells[c] = T.DoubleType(), F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
+        by_type.setdefault(kind, []).append(c)
+    held = [F.col(k).alias(f"_keep_{k}") for k in keep]
+    parts = []
+    for kind, names in by_type.items():
+        long = df.select(*held, *[cells[c].alias(c) for c in names]).unpivot(
+            [f"_keep_{k}" for k in keep], names, "column_name", "value"
+        )
+        counted = long.groupBy(*long.columns).agg(F.count("*").alias("_n"))
+        parts.append(
+            counted.select(
+                *[F.col(f"_keep_{k}").alias(k) for k in keep],
+                "column_name",
+                value_text_of(F.col("value"), kind).alias("value"),
+                "_n",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _percent(n: Column, total: Column) -> Column:
     return F.try_divide(n.cast("double") * F.lit(100.0), total.cast("double"))
 
@@ -82,8 +119,7 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     """``(column_name, distinct_values)``: exact count of distinct non-null,
     non-NaN values, text compared exactly; every column has a row."""
     columns = columns or df.columns
-    long = text_long(df, columns).filter(F.col("value").isNotNull())
-    per_value = long.groupBy("column_name", "value").agg(F.count("*").alias("_n"))
+    per_value = text_counts(df, columns).filter(F.col("value").isNotNull())
     counted = per_value.groupBy("column_name").agg(F.count("*").alias("distinct_values"))
     names = df.sparkSession.createDataFrame(
         [(c, df.schema[c].dataType.simpleString(), i) for i, c in enumerate(columns)],
@@ -198,24 +234,17 @@ def date_profile(df: DataFrame, columns: list[str]) -> DataFrame:
 def sentinel_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Not-informed codes per column; columns without any give no row.
 
-    Counted over the unpivoted (column, value) rows grouped by column, which
-    keeps one small expression per row instead of one per column in a single
-    wide aggregate."""
+    Each distinct value is tested once and weighs as many rows as hold it."""
     columns = columns or df.columns
     flagged = F.coalesce(is_profile_sentinel(F.col("value")), F.lit(False))
-    per_column = text_long(df, columns).groupBy("column_name").agg(
-        F.count("*").alias("_rows"), F.count_if(flagged).alias("sentinels")
+    per_column = text_counts(df, columns).groupBy("column_name").agg(
+        F.sum("_n").alias("_rows"), F.sum(F.when(flagged, F.col("_n")).otherwise(0)).alias("sentinels")
     )
     return per_column.filter(F.col("sentinels") > 0).select(
         "column_name", "sentinels", _percent(F.col("sentinels"), F.col("_rows")).alias("percent")
     )
 
 
-def _quartile_table(long: DataFrame, group_cols: list[str], probs: dict[str, float], extra: list[Column] | None = None) -> DataFrame:
-    counts = with_running_counts(value_counts(long, group_cols, "value"), group_cols, "value")
-    return counts.groupBy(*group_cols).agg(*percentile_aggs("value", probs), *(extra or []))
-
-
 def iqr_outliers(df: DataFrame, columns: list[str]) -> DataFrame:
     """Tukey fences 1.5 IQR beyond the quartiles and the values beyond them."""
     long = long_numeric(df, columns)
@@ -294,8 +323,7 @@ def numeric_profile(df: DataFrame, columns: list[str] | None = None) -> DataFram
 def text_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per text column over non-null values: count, distinct, most frequent
     value (ties to the smaller text) and its count."""
-    long = text_long(df, columns).filter(F.col("value").isNotNull())
-    per_value = long.groupBy("column_name", "value").agg(F.count("*").alias("_n"))
+    per_value = text_counts(df, columns).filter(F.col("value").isNotNull())
     stats = per_value.groupBy("column_name").agg(
         F.sum("_n").cast("bigint").alias("count"),
         F.count("*").cast("bigint").alias("distinct"),
@@ -382,13 +410,12 @@ def histogram(df: DataFrame, columns: list[str] | None = None, bins: int = 40) -
     empty bins included, a constant column gives one bin."""
     columns = columns or numeric_columns(df)
     long = long_numeric(df, columns, finite=True)
-    counts = value_counts(long, ["column_name"], "value")
-    ranges = counts.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    ranges = long.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    # One row for each column is broadcast, so bins are counted before any shuffle.
     binned = (
-        counts.join(F.broadcast(ranges), "column_name")
-        .withColumn("bin", _bin_of(F.col("value"), F.col("lo"), F.col("hi"), bins))
-        .groupBy("column_name", "bin")
-        .agg(F.sum("_n").alias("rows"))
+        long.join(F.broadcast(ranges), "column_name")
+        .groupBy("column_name", _bin_of(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin"))
+        .agg(F.count("*").alias("rows"))
     )
     grid = ranges.withColumn(
         "bin", F.explode(F.when(F.col("hi") == F.col("lo"), F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins))))
@@ -412,18 +439,13 @@ def class_density(df: DataFrame, value: str, label: str, bins: int = 40) -> Data
     to area one (rows / (bin width * label rows))."""
     v = F.col(value).cast("double")
     rows = df.filter(_finite(v) & F.col(label).isNotNull()).select(F.col(label).alias("label"), v.alias("value"))
-    counts = value_counts(rows, ["label"], "value")
-    rng = counts.agg(F.min("value").alias("lo"), F.max("value").alias("hi")).first()
+    rng = rows.agg(F.min("value").alias("lo"), F.max("value").alias("hi")).first()
     schema = "label string, bin int, lower double, upper double, rows bigint, density double"
     if rng["lo"] is None:
         return df.sparkSession.createDataFrame([], schema)
     lo, hi = F.lit(float(rng["lo"])), F.lit(float(rng["hi"]))
-    per_label = counts.groupBy("label").agg(F.sum("_n").alias("_label_rows"))
-    binned = (
-        counts.withColumn("bin", _bin_of(F.col("value"), lo, hi, bins))
-        .groupBy("label", "bin")
-        .agg(F.sum("_n").alias("rows"))
-    )
+    binned = rows.groupBy("label", _bin_of(F.col("value"), lo, hi, bins).alias("bin")).agg(F.count("*").alias("rows"))
+    per_label = binned.groupBy("label").agg(F.sum("rows").alias("_label_rows"))
     n_bins = 1 if rng["lo"] == rng["hi"] else bins
     grid = per_label.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
     lower, upper = _bin_edges(lo, hi, F.col("bin"), bins)
@@ -524,8 +546,7 @@ def describe_by_class(df: DataFrame, value: str, label: str) -> DataFrame:
 
 
 def _value_label_counts(df: DataFrame, columns: list[str], label: str) -> DataFrame:
-    long = text_long(df, columns, keep=[label]).filter(F.col("value").isNotNull())
-    return long.groupBy("column_name", "value", label).agg(F.count("*").alias("_n"))
+    return text_counts(df, columns, keep=[label]).filter(F.col("value").isNotNull())
 
 
 def class_crosstab(df: DataFrame, columns: list[str], label: str, classes: tuple[str, ...], top: int = 20) -> DataFrame:
@@ -545,20 +566,16 @@ def class_crosstab(df: DataFrame, columns: list[str], label: str, classes: tuple
     return ranked.select("column_name", "value", F.col("total").cast("bigint"), *pct)
 
 
-def class_composition(df: DataFrame, columns: list[str], label: str, max_labels: int = 10_000) -> DataFrame:
+def class_composition(df: DataFrame, columns: list[str], label: str) -> DataFrame:
     """Class shares within every value of each column, zero cells included;
     rows with a null value or null label are left out."""
-    labels = sorted(r[0] for r in df.select(label).filter(F.col(label).isNotNull()).distinct().limit(max_labels + 1).collect())
-    if len(labels) > max_labels:
-        raise ValueError(f"more than {max_labels} labels")
-    counts = _value_label_counts(df.filter(F.col(label).isNotNull()), columns, label)
-    per_value = counts.groupBy("column_name", "value").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(label), F.col("_n")))).alias("_m"),
-        F.sum("_n").alias("_total"),
-    )
-    exploded = per_value.select("column_name", "value", "_m", "_total", F.explode(F.array(*[F.lit(x) for x in labels])).alias("label"))
-    rows = F.coalesce(F.element_at(F.col("_m"), F.col("label")), F.lit(0))
-    return exploded.select(
+    labelled = df.filter(F.col(label).isNotNull())
+    counts = _value_label_counts(labelled, columns, label).withColumnRenamed(label, "label")
+    totals = counts.groupBy("column_name", "value").agg(F.sum("_n").alias("_total"))
+    names = F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
+    cells = totals.join(labelled.select(F.col(label).alias("label")).distinct().select(names, "label"), "column_name")
+    rows = F.coalesce("_n", F.lit(0))
+    return cells.join(counts, ["column_name", "value", "label"], "left").select(
         "column_name", "value", "label", rows.cast("bigint").alias("rows"), _percent(rows, F.col("_total")).alias("percent")
     )
 
@@ -581,7 +598,7 @@ def top_values(df: DataFrame, columns: list[str] | None = None, k: int = 15) ->
     """The ``k`` most frequent values of each column (null and NaN as one
     value shown as null), ties by text ascending with null last."""
     columns = columns or df.columns
-    counts = text_long(df, columns).groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+    counts = text_counts(df, columns).withColumnRenamed("_n", "rows")
     total = df.count()
     w = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc_nulls_last("value"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

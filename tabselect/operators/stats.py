@@ -2,11 +2,9 @@
 
 A percentile over raw rows would hold every value of a group in one task.
 Here values are first counted (a partial aggregate that collapses repeats
-map-side), and the running count over the *distinct* values of each group
-locates the order statistics.  Memory per task is bounded by the number of
-distinct values of one group, which suits codes, ages, years and day
-counts.  Continuous columns with billions of distinct values should use the
-approximate profile instead.
+map-side).  The distinct values are then cut into narrow ranges; the rows in
+each range are summed, and only within a range are values sorted.  So a column
+whose values all differ is spread over as many tasks as it has ranges.
 
 Interpolation is linear between order statistics at position
 ``p * (count - 1)``, the rule of the usual ``describe``.
@@ -23,17 +21,40 @@ def value_counts(df: DataFrame, group_cols: list[str], value_col: str) -> DataFr
     return df.groupBy(*group_cols, value_col).agg(F.count("*").alias("_n"))
 
 
+def value_range(value: Column, per_doubling: int = 4096) -> Column:
+    """Number of the narrow range that a double lies in; never falls as the
+    value rises.
+
+    Each doubling of the magnitude has ``per_doubling`` ranges, so their number
+    is bounded (about 17 million over all doubles) and needs no look at the data.
+    """
+    # The exponents of doubles lie within +-1,100; infinities go beyond the largest.
+    steps = F.floor(F.least(F.log2(F.abs(value)), F.lit(1_100.0)) * per_doubling) + 1_200 * per_doubling
+    return F.when(value == 0, F.lit(0)).when(value > 0, steps).otherwise(-steps).cast("bigint")
+
+
 def with_running_counts(counts: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
-    """Adds ``_cum`` (rows with a value <= this one), ``_total`` and
-    ``_mean`` per group, all from one window over the distinct values."""
-    part = Window.partitionBy(*group_cols)
-    ordered = part.orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumns(
-        {
-            "_cum": F.sum("_n").over(ordered),
-            "_total": F.sum("_n").over(part),
-            "_mean": F.sum(F.col(value_col) * F.col("_n")).over(part) / F.sum("_n").over(part),
-        }
+    """Adds ``_cum`` (rows with a value <= this one), ``_total`` and ``_mean``
+    per group.  The groups' columns must hold no nulls, the values neither
+    nulls nor NaN."""
+    ranged = counts.withColumn("_range", value_range(F.col(value_col)))
+    ranges = ranged.groupBy(*group_cols, "_range").agg(
+        F.sum("_n").alias("_in_range"), F.sum(F.col(value_col) * F.col("_n")).alias("_sum")
+    )
+    group = Window.partitionBy(*group_cols)
+    upto = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = ranges.select(
+        *group_cols,
+        "_range",
+        (F.sum("_in_range").over(upto) - F.col("_in_range")).alias("_before"),
+        F.sum("_in_range").over(group).alias("_total"),
+        (F.sum("_sum").over(group) / F.sum("_in_range").over(group)).alias("_mean"),
+    )
+    within = Window.partitionBy(*group_cols, "_range").orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.join(ranges, [*group_cols, "_range"])
+        .withColumn("_cum", F.col("_before") + F.sum("_n").over(within))
+        .drop("_range", "_before")
     )
 
 
@@ -65,17 +86,6 @@ def percentile_aggs(value_col: str, probs: dict[str, float]) -> list[Column]:
     return out
 
 
-def exact_percentiles(
-    df: DataFrame, group_cols: list[str], value_col: str, probs: dict[str, float]
-) -> DataFrame:
-    """One row per group with the named percentiles of ``value_col``.
-
-    ``df`` must hold only usable values (no nulls, no NaN).
-    """
-    counts = with_running_counts(value_counts(df, group_cols, value_col), group_cols, value_col)
-    return counts.groupBy(*group_cols).agg(*percentile_aggs(value_col, probs))
-
-
 def long_numeric(df: DataFrame, columns: list[str], finite: bool = True) -> DataFrame:
     """``(column_name, value)`` for the usable values of numeric columns:
     non-null, non-NaN and, when ``finite``, not infinite."""

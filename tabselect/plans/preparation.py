@@ -16,8 +16,6 @@ from tabselect.operators.encode import attribute_frame, fit_frequency
 from tabselect.plans.common import cleaned_records, raw_records, split_records
 from tabselect.spec import REGISTRY
 
-MINIMUM_SLICE_SQL = None
-
 
 def minimum_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean scaled age and mean facility frequency per split and class.
