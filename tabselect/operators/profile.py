@@ -580,6 +580,30 @@ def class_composition(df: DataFrame, columns: list[str], label: str) -> DataFram
     )
 
 
+def label_leakage(df: DataFrame, columns: list[str], label: str) -> DataFrame:
+    """How far each column alone gives away the label.
+
+    Per column: ``rows`` with a value, ``n_values``, ``hits``, ``hit_rate`` and
+    ``base_rate``, the share of the most frequent label.  A row is a hit if its
+    label is the single most frequent one among the *other* rows of its value, so
+    a column of different values scores nothing.
+    """
+    counts = _value_label_counts(df, columns, label)
+    # Only a value's leading label can hit, and only if it leads without the row itself.
+    most = F.sort_array(F.collect_list("_n"), asc=False)
+    first, second = F.get(most, F.lit(0)), F.coalesce(F.get(most, F.lit(1)), F.lit(0))
+    values = counts.groupBy("column_name", "value").agg(F.when(first - 1 > second, first).otherwise(0).alias("hits"))
+    hits = values.groupBy("column_name").agg(F.count("*").alias("n_values"), F.sum("hits").alias("hits"))
+    labels = counts.groupBy("column_name", label).agg(F.sum("_n").alias("_n"))
+    totals = labels.groupBy("column_name").agg(F.sum("_n").alias("rows"), F.max("_n").alias("_most"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    found = names.join(totals, "column_name", "left").join(hits, "column_name", "left").fillna(0, ["rows", "n_values", "hits"])
+    return found.select(
+        "column_name", "rows", "n_values", "hits",
+        F.try_divide("hits", "rows").alias("hit_rate"), F.try_divide("_most", "rows").alias("base_rate"),
+    )
+
+
 def class_distribution(df: DataFrame, label: str) -> DataFrame:
     """Count, percent and running percent per raw label (null is a class),
     largest first, ties by label, null last.  The window runs over the

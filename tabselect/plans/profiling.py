@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabselect.operators import profile as P
-from tabselect.plans.common import raw_records
+from tabselect.plans.common import cleaned_records, raw_records
 from tabselect.plans.sql_text import (
     NUMERIC_COLUMNS as _NUM,
     REGISTRY_COLUMNS as _ALL,
@@ -22,6 +22,7 @@ from tabselect.plans.sql_text import (
     strip as _strip,
     value_text as _vt,
 )
+from tabselect.session import read_table
 from tabselect.spec import REGISTRY
 
 # Coded categories whose class make-up is reported.
@@ -147,6 +148,16 @@ def class_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.class_composition(_raw(spark, data_dir), CROSSTAB_COLUMNS, REGISTRY.label)
 
 
+def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each raw column alone gives away the label of the cleaned rows."""
+    columns = [c for c in _raw(spark, data_dir).columns if c != REGISTRY.label]
+    roles = read_table(spark, data_dir, "column_roles").select("column_name", "role")
+    audit = P.label_leakage(cleaned_records(spark, data_dir), columns, REGISTRY.label)
+    return audit.join(roles, "column_name", "left").select(
+        "column_name", "role", "rows", "n_values", "hits", "hit_rate", "base_rate"
+    )
+
+
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class counts with percent and running percent."""
     return P.class_distribution(_raw(spark, data_dir), REGISTRY.label)
