@@ -57,7 +57,7 @@ def _top_k(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     least = _best(lows, F.desc("bound"), k + 1).groupBy("query_id").agg(F.min("bound").alias("least"), F.count("*").alias("n"))
     least = least.select("query_id", F.when(F.col("n") > k, F.col("least")).otherwise(F.lit(-(1 << 62))).alias("least"))
     ordered = Window.partitionBy("query_id").orderBy(F.desc("bound"), "class_id")
-    open_ = _scan(cells, wanted.join(least, "query_id"), shift, 0).withColumn("turn", F.row_number().over(ordered))
+    open_ = _scan(cells, wanted.join(least, "query_id"), shift, 0, k + 1).withColumn("turn", F.row_number().over(ordered))
     open_ = stored(open_, "candidates")
 
     first = stored(_exact(open_.where(F.col("turn") <= 2 * k), wanted, classes), "scores")
@@ -92,9 +92,10 @@ def _exact(candidates: DataFrame, queries: DataFrame, classes: DataFrame) -> Dat
     )
 
 
-def _scan(cells: DataFrame, queries: DataFrame, shift: int, keep: int) -> DataFrame:
+def _scan(cells: DataFrame, queries: DataFrame, shift: int, keep: int, ties: int = 0) -> DataFrame:
     """Bounds of the scores, from the cells: each block's ``keep`` highest lower
-    bounds, or if that is 0 the upper bounds that reach the query's ``least``.
+    bounds, or if that is 0 the upper bounds that reach the query's ``least``; of
+    those known to equal it, the ``ties`` smallest ids.
 
     Blocks of queries meet blocks of cells, never single rows.
     """
@@ -119,7 +120,15 @@ def _scan(cells: DataFrame, queries: DataFrame, shift: int, keep: int) -> DataFr
                     row = np.repeat(np.arange(len(ask)), n)
                 else:
                     bound = plus @ high.T + minus @ low.T
-                    row, column = np.nonzero(bound >= asks.field("least").to_numpy()[:, None])
+                    least = asks.field("least").to_numpy()
+                    row, column = np.nonzero(bound >= least[:, None])
+                    # Where bounds are exact, as for a query of zeros, those at the
+                    # limit have equal scores: only the smallest ids can be among the best.
+                    exact = np.full(len(ask), shift == 0) | ~ask.any(axis=1)
+                    tied = np.flatnonzero(exact[row] & (bound[row, column] == least[row]))
+                    tied = tied[np.lexsort((rows.field("class_id").to_numpy()[column[tied]], row[tied]))]
+                    turn = np.arange(len(tied)) - np.searchsorted(row[tied], row[tied])
+                    row, column = (np.delete(places, tied[turn >= ties]) for places in (row, column))
                 yield pa.RecordBatch.from_arrays(
                     [
                         asks.field("query_id").take(pa.array(row)),

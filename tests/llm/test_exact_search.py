@@ -38,3 +38,19 @@ def test_equals_full_scan(spark, scale, count):
     frame = spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, vector array<int>, score int")
     found = exact_search.top_k(frame, F.col("vec_id") % 20 == 0, 5).collect()
     assert sorted(map(tuple, found)) == _brute(rows, lambda q: q % 20 == 0, 5)
+
+
+def test_a_query_of_zeros_leaves_few_candidates(spark, monkeypatch):
+    rows = [(i, [i % 50 - 25, i % 7, i]) for i in range(1, 3000)] + [(0, [0, 0, 0]), (5000, [0, 0, 0])]
+    sizes, scan = [], exact_search._scan
+
+    def counted(*args):
+        found = scan(*args)
+        sizes.append(found.count())
+        return found
+
+    monkeypatch.setattr(exact_search, "_scan", counted)
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<int>")
+    found = exact_search.top_k(frame, F.col("vec_id") % 5000 == 0, 5).collect()
+    assert sorted(map(tuple, found)) == _brute(rows, lambda q: q % 5000 == 0, 5)
+    assert sizes[1] <= 12
