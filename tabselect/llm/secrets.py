@@ -7,8 +7,10 @@ value is counted over the distinct repositories and owners that hold it.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,7 +32,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-_SPANS = "array<struct<start:int,end:int,kind:int,value:int,value_hash:bigint>>"
+_SPANS = "array<struct<start:int,end:int,kind:int,value:int,value_hash:bigint,place:int>>"
 
 
 def find_secrets(
@@ -43,13 +45,14 @@ def find_secrets(
     ``owners`` that hold the value, and ``live``: fewer than ``example_owners``
     owners do.  Spans of kind ``token`` are kept only if they are live and apart
     from all others.  A null text has no spans, a null owner or repository is
-    not counted, and an input column named ``secrets`` is replaced.
+    not counted, repeated rows each keep their spans and count once, and an input column named ``secrets`` is replaced.
     """
     ship_package(docs.sparkSession)
     kept = [docs[c] for c in docs.columns if c != "secrets"]
     rows = docs.select(F.struct(F.lit(0).alias(" "), *kept).alias("row"), docs[text].alias("text"))
     element = T._parse_datatype_string(_SPANS)
-    spotted = rows.mapInArrow(_spot, T.StructType([rows.schema["row"], T.StructField("spans", element)]))
+    added = [T.StructField("spans", element), T.StructField("same_values", T.BinaryType())]
+    spotted = rows.mapInArrow(_spot, T.StructType([rows.schema["row"], *added]))
     spotted = stored(spotted, "secret-spans")
 
     holders = spotted.select(
@@ -60,19 +63,19 @@ def find_secrets(
     by_owner = holders.groupBy("value_hash", "owner").agg(F.count("repository").alias("n"))
     values = by_owner.groupBy("value_hash").agg(F.sum("n").alias("repositories"), F.count("owner").alias("owners"))
 
-    # Texts with equal hashes of values share one list of counts.
-    own = F.array_sort(F.array_distinct("spans.value_hash"))
-    sets = spotted.where(F.size("spans") > 0).select(own.alias("hashes")).distinct()
+    # Texts with the same values share one list of counts, in the order of the
+    # values' hashes, and each span knows its place there.
     counts = (
-        sets.select("hashes", F.explode("hashes").alias("value_hash"))
+        spotted.select("same_values", F.explode("spans.value_hash").alias("value_hash"))
+        .distinct()
         .join(values, "value_hash")
-        .groupBy("hashes")
-        .agg(F.map_from_entries(F.collect_list(F.struct("value_hash", F.struct("repositories", "owners")))).alias("counts"))
+        .groupBy("same_values")
+        .agg(F.sort_array(F.collect_list(F.struct("value_hash", "repositories", "owners"))).alias("counts"))
     )
-    found = spotted.where(F.size("spans") > 0).withColumn("hashes", own).join(counts, "hashes")
+    found = spotted.where(F.size("spans") > 0).join(counts, "same_values")
 
     def judged(span):
-        held = F.col("counts")[span["value_hash"]]
+        held = F.get(F.col("counts"), span["place"])
         return F.struct(
             span["start"].alias("start"),
             span["end"].alias("end"),
@@ -102,18 +105,25 @@ def redact(text: str | None, spans: list) -> str | None:
 
 
 def _spot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    element = pa.struct(
-        [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32()), ("value", pa.int32()), ("value_hash", pa.int64())]
-    )
+    numbers = ("start", "end", "kind", "value")
+    element = pa.struct([*[(name, pa.int32()) for name in numbers], ("value_hash", pa.int64()), ("place", pa.int32())])
     for batch in in_slices(batches):
-        column = []
+        column, same_values = [], []
         for text in batch.column("text").to_pylist():
             spans = []
             for start, end, kind, value in candidates(text or ""):
                 digest = xxhash.xxh64_intdigest(text[value:end].encode()) - (1 << 63)
                 spans.append({"start": start, "end": end, "kind": kind, "value": value, "value_hash": digest})
+            digests = sorted({span["value_hash"] for span in spans})
+            same_values.append(hashlib.sha256(array("q", digests)).digest())
+            places = {digest: i for i, digest in enumerate(digests)}
+            for span in spans:
+                span["place"] = places[span["value_hash"]]
             column.append(spans)
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(column, pa.list_(element))], ["row", "spans"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row"), pa.array(column, pa.list_(element)), pa.array(same_values, pa.binary())],
+            ["row", "spans", "same_values"],
+        )
 
 
 def candidates(text: str) -> list[tuple[int, int, int, int]]:
@@ -121,11 +131,16 @@ def candidates(text: str) -> list[tuple[int, int, int, int]]:
     spans = [(*m.span(), 0, m.start(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
     for kind, pattern in ((1, _ACCESS), (2, _HEX)):
         spans += [(*m.span(), kind, m.start()) for m in pattern.finditer(text)]
+    spans.sort(key=lambda s: (s[0], s[2]))
+    others, passed, reached = [], 0, 0
     for m in _TOKEN.finditer(text):
-        apart = all(m.end() <= start or end <= m.start() for start, end, kind, _ in spans if kind < 3)
-        if apart and _random_looking(m[0]):
-            spans.append((*m.span(), 3, m.start()))
-    return sorted(spans, key=lambda s: (s[0], s[2]))
+        # The furthest end of all spans that start before this one ends.
+        while passed < len(spans) and spans[passed][0] < m.end():
+            reached = max(reached, spans[passed][1])
+            passed += 1
+        if reached <= m.start() and _random_looking(m[0]):
+            others.append((*m.span(), 3, m.start()))
+    return sorted(spans + others, key=lambda s: (s[0], s[2]))
 
 
 def _random_looking(value: str) -> bool:
