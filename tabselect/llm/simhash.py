@@ -59,13 +59,17 @@ def near_duplicates(
 
 
 def links(distinct: DataFrame, distance: int = 2) -> DataFrame:
-    """Pairs ``a`` < ``b`` of the column ``fingerprint`` that differ in at most ``distance`` bits."""
+    """Pairs ``a`` < ``b`` of the column ``fingerprint`` that differ in at most ``distance`` bits.
+
+    A fingerprint has dozens of anchors, which Spark's estimate of sizes does
+    not know; so the join is told to sort both sides and to broadcast neither.
+    """
 
     def at_anchors(name: str, reach: int) -> DataFrame:
         schema = f"anchor long, {name} long"
         return distinct.select("fingerprint").mapInArrow(lambda batches: _anchors(batches, reach, name), schema)
 
-    pairs = at_anchors("a", 0).join(at_anchors("b", distance), "anchor")
+    pairs = at_anchors("a", 0).join(at_anchors("b", distance).hint("merge"), "anchor")
     return pairs.where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select(
         "a", "b"
     )

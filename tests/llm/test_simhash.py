@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tabselect.llm import simhash
 from tabselect.llm.common import components
@@ -94,3 +95,9 @@ def test_empty_table(spark):
 def test_every_pattern_has_one_anchor():
     counts = simhash._reachable(0)[1]
     assert np.all(counts == 1)
+
+
+def test_anchors_are_never_broadcast(spark, capsys):
+    simhash.links(spark.range(100).select(F.xxhash64("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
