@@ -9,18 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabselect.session import shared_dir, ship_package
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the folder that all executors share, and read again.
-
-    What follows starts from the files: a lost executor repeats none of the
-    work before them, and several readers share one result.
-    """
-    path = shared_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tabselect.session import ship_package, stored
 
 
 def word_table(characters: str) -> bytes:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tabselect.functions import dmy_date, is_profile_sentinel, value_text
 from tabselect.functions.text import value_text_of
+from tabselect.operators.clean import row_digests
 from tabselect.operators.stats import long_numeric, moment_aggs, percentile_aggs, value_counts, with_running_counts
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -171,8 +172,8 @@ def infinity_profile(df: DataFrame, columns: list[str] | None = None) -> DataFra
 
 def duplicate_profile(df: DataFrame) -> DataFrame:
     """Surplus copies of rows equal in every column (the first copy is not
-    counted).  Copies are counted per distinct row, map-side first."""
-    per_row = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+    counted).  Rows are compared by their digests, map-side first."""
+    per_row = df.select(*row_digests(df)).groupBy("_digest", "_digest2").agg(F.count("*").alias("_n"))
     return per_row.agg(
         F.sum("_n").alias("_rows"), F.count("*").alias("distinct_rows")
     ).select(
