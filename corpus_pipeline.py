@@ -18,7 +18,7 @@ from tabselect.session import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are less likely toxic than not."""
     model = queries.toxicity_model(docs.select("doc_id", "text"), read_table(spark, folder, "labels"))
-    return toxicity.score(docs.select(F.struct("*").alias("doc"), "text"), model).where("score < 0.5").select("doc.*")
+    return toxicity.score(docs.select(F.struct("*").alias("doc")), model, text="doc.text").where("score < 0.5").select("doc.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ on document labels alone thereby teaches which sentences offend.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -158,16 +159,20 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     words joined by single spaces.  A sentence ends at a word that ends in a full
     stop, exclamation or question mark.  A text without words, or null, has no
     sentences and scores lowest.  Input columns with the new names are replaced.
+    ``text`` may name a field of a struct column.
     """
     ship_package(docs.sparkSession)
     new = [T.StructField("score", T.DoubleType()), T.StructField("offending", T.ArrayType(T.StringType()))]
     kept = [docs[c] for c in docs.columns if c not in [f.name for f in new]]
-    rows = docs.select(F.struct(F.lit(0).alias(" "), *kept).alias("row"), docs[text].alias("text"))
+    # Texts reach the workers once, as part of their rows.
+    rows = docs.select(F.struct(F.lit(0).alias(" "), *kept).alias("row"))
+    path = text.split(".")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            scores, offending = _score(batch.column("text"), shared.value)
+            texts = functools.reduce(pa.StructArray.field, path, batch.column("row"))
+            scores, offending = _score(texts, shared.value)
             columns = [batch.column("row"), pa.array(scores), pa.array(offending, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, ["row", "score", "offending"])
 

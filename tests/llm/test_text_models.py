@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tabselect.llm import language, toxicity
 
@@ -79,3 +81,12 @@ def test_labelled_sample_moves_each_labelled_text_once(spark):
     found = [tuple(r) for r in toxicity.labelled_sample(docs, labels).collect()]
     assert sorted(found) == sorted((f"text {i}", i % 900 % 2) for i in range(1000) if i % 900 < 400)
     assert toxicity.labelled_sample(docs.limit(890), labels, 50).count() <= 100
+
+
+def test_toxicity_sends_each_text_to_the_workers_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "a line made up for this test")], "doc_id long, text string")
+    model = toxicity.ToxicityModel(np.zeros(1 << 18), -50.0, 1.0, 0.0)
+    scored = toxicity.score(docs.select(F.struct("*").alias("doc")), model, text="doc.text")
+    assert scored.first()["doc"]["text"] == "a line made up for this test"
+    scored.explain()
+    assert re.search(r"scored\(row#\d+\)", capsys.readouterr().out)
