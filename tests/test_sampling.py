@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabselect.operators.sampling import largest_remainder, split_quotas, stratified_split
+from tabselect.operators.sampling import largest_remainder, split_quotas, stratified_sample_flags, stratified_split
 
 
 @given(st.dictionaries(st.sampled_from("abcdefg"), st.integers(0, 500), min_size=1), st.integers(0, 2000))
@@ -67,3 +67,14 @@ def test_single_row_class_is_refused(spark):
     df = _rows(spark, {"a": 10, "b": 1})
     with pytest.raises(ValueError):
         stratified_split(spark, df, "label").collect()
+
+
+def test_sample_finds_a_rows_seeds_before_copying_it(spark, capsys):
+    rows = _rows(spark, {"a": 300, "b": 100})
+    sample, quotas = stratified_sample_flags(spark, rows.withColumn("wide", F.lit("x")), "label", [1, 2, 3], 40)
+    assert {(r["seed"], r["label"]): r["count"] for r in sample.groupBy("seed", "label").count().collect()} == {
+        (seed, label): n for seed, own in quotas.items() for label, n in own.items()
+    }
+    assert sample.distinct().count() == 120
+    sample.explain()
+    assert "Filter" not in capsys.readouterr().out
