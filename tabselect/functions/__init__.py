@@ -16,6 +16,8 @@ from tabselect.functions.categories import (
     CATEGORY_MISSING_TOKENS,
     MONTH_EXEMPT_TOKENS,
     PROFILE_SENTINEL_TOKENS,
+    bare_category,
+    known_category,
     normalize_category,
     flag_value,
     code_group,
@@ -33,6 +35,8 @@ __all__ = [
     "CATEGORY_MISSING_TOKENS",
     "MONTH_EXEMPT_TOKENS",
     "PROFILE_SENTINEL_TOKENS",
+    "bare_category",
+    "known_category",
     "normalize_category",
     "flag_value",
     "code_group",

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
-from tabselect.operators.encode import onehot_block
-from tabselect.plans.common import split_records
+from tabselect.operators.encode import attribute_frame, onehot_block
+from tabselect.plans.common import raw_records, split_records
+from tabselect.plans.modelling import prepared_registry
+from tabselect.spec import REGISTRY
 
 
 def test_indicators_take_one_lookup_per_row(spark, capsys):
@@ -20,3 +24,22 @@ def test_cleaned_rows_are_stored_by_column(spark, small_dir, capsys):
     split_records(spark, small_dir, columns=()).explain()
     plan = capsys.readouterr().out
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan and "OCUP" not in plan
+
+
+def test_each_date_is_parsed_once_per_row(spark, small_dir, capsys):
+    attribute_frame(raw_records(spark, small_dir), REGISTRY).select("ano_obito", "mes_obito", "ano_nascimento", "mes_nascimento").explain()
+    assert capsys.readouterr().out.count("ddMMyyyy") == len(REGISTRY.dates)
+
+
+def test_wide_expressions_are_compiled_in_parts(spark, small_dir):
+    # The JVM never compiles methods of more than 8,000 bytes.
+    attribute_frame(raw_records(spark, small_dir), REGISTRY)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_each_split_is_written_by_itself(spark, small_dir):
+    # Written together, all encoded rows would be sorted by split first.
+    prepared = prepared_registry(spark, small_dir)
+    for split in ("train", "val", "test"):
+        assert os.path.exists(os.path.join(prepared.encoded_path, f"split={split}", "_SUCCESS"))
+        assert prepared.encoded(split).count() > 0
