@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from tabselect.operators.clean import ROW_KEY
 from tabselect.operators.encode import attribute_frame, onehot_block
+from tabselect.plans import preparation
 from tabselect.plans.common import raw_records, split_records
 from tabselect.plans.modelling import prepared_registry
 from tabselect.spec import REGISTRY
@@ -43,3 +45,7 @@ def test_each_split_is_written_by_itself(spark, small_dir):
     for split in ("train", "val", "test"):
         assert os.path.exists(os.path.join(prepared.encoded_path, f"split={split}", "_SUCCESS"))
         assert prepared.encoded(split).count() > 0
+
+
+def test_encoders_fitted_on_all_rows_store_no_row_key(spark, small_dir):
+    assert ROW_KEY not in preparation._all_cleaned_frame(spark, small_dir).columns
