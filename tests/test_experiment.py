@@ -10,7 +10,7 @@ import pytest
 from tabselect.functions import value_text
 from tabselect.operators import experiment, mlp
 from tabselect.operators.encode import attribute_frame
-from tabselect.operators.model import predict_rows
+from tabselect.operators.model import pack_matrix, predict_rows, unpack_matrix
 from tabselect.operators.search import GeneticSearch, SearchConfig
 from tabselect.plans import scoring
 from tabselect.plans.common import raw_records
@@ -114,3 +114,26 @@ def test_rivals_are_different_and_of_equal_size(mask, expected):
     rivals = scoring.rival_masks(mask, 9 if len(mask) == 5 else 99, 1)
     assert len(set(rivals)) == len(rivals) == expected and mask not in rivals
     assert all(len(rival) == len(mask) and rival.count("1") == mask.count("1") for rival in rivals)
+
+
+@pytest.mark.parametrize("rows", [0, 1, 13, 800])
+def test_packed_matrix_is_small_and_exact(rows):
+    rng = np.random.default_rng(1)
+    flags, numbers = rng.random((rows, 90)) < 0.1, rng.random((rows, 3))
+    x = np.hstack([numbers[:, :1], flags, numbers[:, 1:]]).astype(mlp.DTYPE)
+    packed = pack_matrix(x)
+    assert np.array_equal(unpack_matrix(packed, *x.shape), x)
+    if rows == 800:
+        # 90 bits and three numbers of four bytes a row, and a bit for each column.
+        assert len(packed) == 800 * 90 // 8 + 800 * 12 + 12
+
+
+def test_epoch_over_chosen_rows_and_columns_equals_one_over_their_copy():
+    rng = np.random.default_rng(2)
+    x, y1 = rng.random((900, 12)).astype(mlp.DTYPE), np.eye(3, dtype=mlp.DTYPE)[rng.integers(0, 3, 900)]
+    rows, columns = np.arange(0, 900, 2), np.array([1, 4, 5, 11])
+    start = mlp.init_weights(len(columns), 3, NET.hidden, rng)
+    chosen, copied = mlp.Adam(start, NET), mlp.Adam(start, NET)
+    mlp.run_epoch(chosen, x, y1, np.random.default_rng(3), NET, rows, columns)
+    mlp.run_epoch(copied, x[np.ix_(rows, columns)], y1[rows], np.random.default_rng(3), NET)
+    assert np.allclose(chosen.flat, copied.flat, atol=1e-6)
