@@ -10,7 +10,7 @@ import pytest
 from tabselect.functions import value_text
 from tabselect.operators import experiment, mlp
 from tabselect.operators.encode import attribute_frame
-from tabselect.operators.model import pack_matrix, predict_rows, unpack_matrix
+from tabselect.operators.model import CHAINS, fit_many, pack_matrix, predict_rows, unpack_matrix
 from tabselect.operators.search import GeneticSearch, SearchConfig
 from tabselect.plans import scoring
 from tabselect.plans.common import raw_records
@@ -137,3 +137,43 @@ def test_epoch_over_chosen_rows_and_columns_equals_one_over_their_copy():
     mlp.run_epoch(chosen, x, y1, np.random.default_rng(3), NET, rows, columns)
     mlp.run_epoch(copied, x[np.ix_(rows, columns)], y1[rows], np.random.default_rng(3), NET)
     assert np.allclose(chosen.flat, copied.flat, atol=1e-6)
+
+
+def test_networks_of_one_seed_train_as_they_do_alone(spark):
+    rng = np.random.default_rng(4)
+    shards = []
+    # More shards than chains, so that a chain goes on from one shard to the next.
+    for shard in range(CHAINS + 2):
+        x = rng.random((60, 6)).astype(mlp.DTYPE)
+        y = (x[:, 0] > 0.5).astype(np.int32) + (x[:, 1] > 0.7)
+        shards.append((shard, 60, bytearray(pack_matrix(x)), bytearray(y.astype(np.int32).tobytes()), 6))
+    frame = spark.createDataFrame(shards, "shard int, n int, x binary, y binary, width int")
+    specs = [("a", 1, np.array([0, 1])), ("b", 1, np.array([1, 3, 5])), ("c", 2, np.arange(6))]
+    together = fit_many(spark, frame, specs, 3, mlp.NetConfig(max_epochs=4, batch_size=16))
+    for spec in specs:
+        alone, epochs = fit_many(spark, frame, [spec], 3, mlp.NetConfig(max_epochs=4, batch_size=16))[spec[0]]
+        assert epochs == together[spec[0]][1] == 4
+        for a, b in zip(alone, together[spec[0]][0], strict=True):
+            np.testing.assert_allclose(a, b, atol=1e-4)
+
+
+def test_an_epoch_passes_over_every_shard_of_a_chain_in_turn(spark):
+    rng = np.random.default_rng(5)
+    x = rng.random((2_000, 4)).astype(mlp.DTYPE)
+    y = (x[:, 0] > 0.5).astype(np.int32)
+    part = (bytearray(pack_matrix(x)), bytearray(y.tobytes()), 4)
+    frame = spark.createDataFrame([(i * CHAINS, 2_000, *part) for i in range(20)], "shard int, n int, x binary, y binary, width int")
+    # 20 shards of one chain take 20 times the steps of one, which are enough to learn the rule in two epochs.
+    weights, _ = fit_many(spark, frame, [("a", 1, np.arange(4))], 2, mlp.NetConfig(max_epochs=2, batch_size=32))["a"]
+    assert (mlp.predict(weights, x) == y).mean() > 0.95
+
+
+def test_group_confusion_counts_each_network_on_its_own_columns():
+    rng = np.random.default_rng(6)
+    x, y = rng.random((2_500, 9)).astype(mlp.DTYPE), rng.integers(0, 3, 2_500).astype(np.int32)
+    columns = [np.array([0, 4]), np.array([1, 4, 8]), np.arange(9)]
+    networks = [mlp.init_weights(len(cols), 3, NET.hidden, rng) for cols in columns]
+    union, layers, _ = mlp.stack(networks, columns)
+    counts = mlp.group_confusion(layers, x[:, union], y, 3)
+    for weights, cols, found in zip(networks, columns, counts, strict=True):
+        assert np.array_equal(found, mlp.confusion(y, mlp.predict(weights, x[:, cols]), 3))
