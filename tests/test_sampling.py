@@ -78,3 +78,16 @@ def test_sample_finds_a_rows_seeds_before_copying_it(spark, capsys):
     assert sample.distinct().count() == 120
     sample.explain()
     assert "Filter" not in capsys.readouterr().out
+
+
+def test_seeds_draw_rows_without_hashing_each_row_for_each_seed(spark, capsys):
+    rows, seeds = _rows(spark, {"a": 300, "b": 100}), list(range(200))
+    sample, _ = stratified_sample_flags(spark, rows, "label", seeds, 20)
+    got = sample.select("seed", "row_key", "label").collect()
+    assert Counter((r["seed"], r["label"]) for r in got) == {(s, c): n for s in seeds for c, n in (("a", 15), ("b", 5))}
+    assert len({(r["seed"], r["row_key"]) for r in got}) == 4_000
+    # Each row is as likely as any other: 10 times among 200 seeds on average.
+    drawn = Counter(r["row_key"] for r in got)
+    assert max(drawn.values()) < 30 and len(drawn) == 400
+    sample.explain()
+    assert "md5(" not in capsys.readouterr().out
