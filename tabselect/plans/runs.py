@@ -38,7 +38,8 @@ def dedupe_run_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     by run (each run's partition replaced whole)."""
     t, _, _ = _tables(spark, data_dir)
     out = os.path.join(shared_dir(spark, "traces"), "trace")
-    R.dedupe_traces(t).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(out)
+    # All rows of a run in one task, which writes them as one file.
+    R.dedupe_traces(t.repartition("run_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(out)
     stored = spark.read.parquet(out)
     return stored.select(F.col("run_id").cast("bigint"), "generation", "best_fitness", "mean_fitness")
 

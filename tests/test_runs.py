@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from tabselect.operators import runs as R
+from tabselect.plans.runs import dedupe_run_traces
 
 # Run 1 is finished and restarted (generation 1 repeated), run 2 is finished
 # with a gap at generation 2 and stops early, run 3 never finished.
@@ -115,3 +116,17 @@ def test_repeated_metrics_rows_reduce_to_one(spark):
     assert rows[1]["fitness"] == 0.70 and rows[1]["n_selected"] == 3
     assert one.columns == metrics.columns
     assert R.run_summary(metrics.unionByName(again)).first()["n_experiments"] == 2
+
+
+def test_reconciled_traces_are_one_file_per_run(spark, tmp_path):
+    traces, metrics = _frames(spark)
+    for name, table in (("run_traces", traces), ("run_metrics", metrics), ("run_subsets", metrics.select("run_id"))):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        found = dedupe_run_traces(spark, str(tmp_path))
+    finally:
+        spark.conf.unset(merging)
+    assert len(found.inputFiles()) == 3
+    assert sorted(map(tuple, found.collect())) == sorted(t for t in TRACES if t != (1, 1, 0.60, 0.45))
