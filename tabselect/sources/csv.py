@@ -29,12 +29,16 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store ``df`` as headed CSV files under ``path``."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", file_rows: int = 200_000) -> None:
+    """Store ``df`` as headed CSV files of up to ``file_rows`` rows under ``path``.
+
+    Text may hold line breaks, so one task reads a file from its start to its end.
+    """
     opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("mode", "multiLine")}
     (
         df.write.mode(mode)
         .options(**opts)
+        .option("maxRecordsPerFile", file_rows)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -48,4 +52,6 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         raise FileNotFoundError(path)
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    # Spark takes a field that equals its null text for null, an empty quoted one too, so here it is no text that occurs.
+    options = CSV_OPTIONS | {"nullValue": "\0", "emptyValue": ""}
+    return spark.read.options(**options).schema(schema).csv(path)
