@@ -633,17 +633,23 @@ def top_values(df: DataFrame, columns: list[str] | None = None, k: int = 15) ->
     )
 
 
+def sketched_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """One row with each column's estimated number of distinct non-null, non-NaN values.
+
+    Values are hashed in their own type and each column has a sketch of its own,
+    so rows are neither turned into text nor multiplied.
+    """
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    return df.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(~_missing(df, c), F.xxhash64(c)), registers)).alias(c) for c in df.columns
+    ])
+
+
 def approx_cardinality_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
     """Distinct-count estimates by HyperLogLog; columns whose estimate is
     small are then counted exactly (cheap, as they have few values)."""
     cols = df.columns
-    # One sketch per column, keyed by column name: a wide single-row
-    # aggregate would hold every column's registers in one buffer.
-    est = text_long(df, cols).groupBy("column_name").agg(
-        F.approx_count_distinct("value", rsd).alias("estimate")
-    )
-    estimates = {c: 0 for c in cols}
-    estimates.update({r["column_name"]: int(r["estimate"]) for r in est.collect()})
+    estimates = sketched_counts(df, rsd).first().asDict()
     small = [c for c in cols if estimates[c] <= exact_below]
     exact = {}
     if small:
