@@ -225,11 +225,10 @@ def _occurrences(
     slots: dict[tuple[str, str], dict[int, np.ndarray]] = {}
     # Where terms met before count: their shard and slot, or None for other terms.
     places: dict[str, dict[bytes, tuple[int, int] | None]] = defaultdict(dict)
-    for batch in in_slices(batches, 1000):
-        found: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
-        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text")), strict=True):
-            if lang in hashes:
-                found[lang, source].update(text.translate(_TERMS).split())
+    # Terms are added up over many texts before their slots are looked up.
+    found: dict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
+
+    def place_found() -> Iterator[pa.RecordBatch]:
         for (lang, source), terms in found.items():
             shards, own = hashes[lang]
             known = places[lang]
@@ -244,11 +243,20 @@ def _occurrences(
             for term, n in terms.items():
                 if place := known[term]:
                     dense[place[0]][place[1]] += n
-        if sum(map(len, places.values())) > _HELD_TERMS:
-            places.clear()
-        if sum(len(array) for dense in slots.values() for array in dense.values()) > _HELD_SLOTS:
-            yield from _filled(slots)
-            slots.clear()
+            if sum(map(len, places.values())) > _HELD_TERMS:
+                places.clear()
+            if sum(len(array) for dense in slots.values() for array in dense.values()) > _HELD_SLOTS:
+                yield from _filled(slots)
+                slots.clear()
+        found.clear()
+
+    for batch in in_slices(batches, 1000):
+        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text")), strict=True):
+            if lang in hashes:
+                found[lang, source].update(text.translate(_TERMS).split())
+        if sum(map(len, found.values())) > _HELD_TERMS:
+            yield from place_found()
+    yield from place_found()
     yield from _filled(slots)
 
 
